@@ -79,7 +79,7 @@ def fit_preparation(
     vocab = country_vocabulary(train, categorical)
     indexer = StringIndexerModel.from_labels(vocab, inputCol=categorical, outputCol=COUNTRY_INDEX, handleInvalid="keep")
     stages.append(indexer)
-    encoder = OneHotEncoder(inputCols=[COUNTRY_INDEX], outputCols=[COUNTRY_VECTOR], dropLast=True, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[COUNTRY_INDEX], outputCols=[COUNTRY_VECTOR], dropLast=True, handleInvalid="error")
     indexed_train = indexer.transform(scaled_train)
     stages.append(encoder.fit(indexed_train))
     stages.append(
