@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import cleaning, features
-from lapsewatch.plans.lines import TYPED_LINES_SQL, clean_lines
+from lapsewatch.plans.lines import TYPED_LINES_CTE, clean_lines
 from lapsewatch.schema import FEATURE_TABLE_COLUMNS
 from lapsewatch.session import table_path
 from lapsewatch.sources.tables import read_invoice_lines
@@ -17,7 +17,7 @@ CUTOFF = "2022-09-01 00:00:00"
 
 # The customer feature table as DuckDB SQL (modes by count, ties to the
 # smallest value; gaps by a plain per-customer window over lines).
-CUSTOMER_FEATURES_CTE = TYPED_LINES_SQL + """,
+CUSTOMER_FEATURES_CTE = TYPED_LINES_CTE + """,
 a AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS analysis_ts, max(invoice_ts) AS latest_ts,
              count(*) AS n_clean_lines FROM clean),
 base AS (
@@ -94,12 +94,12 @@ PURCHASE_REGULARITY_SQL = CUSTOMER_FEATURES_CTE + "SELECT customer_id, purchase_
 AVG_DAYS_BETWEEN_ORDERS_SQL = CUSTOMER_FEATURES_CTE + "SELECT customer_id, avg_days_between_orders FROM features"
 PURCHASE_GAPS_SQL = CUSTOMER_FEATURES_CTE + "SELECT customer_id, invoice_ts, gap_days FROM gaps"
 
-RETURN_HISTORY_SQL = TYPED_LINES_SQL + """
+RETURN_HISTORY_SQL = TYPED_LINES_CTE + """
 SELECT customer_id, coalesce(max(CASE WHEN quantity < 0 THEN 1 ELSE 0 END), 0) AS has_return_history
 FROM typed WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
-CUSTOMER_FEATURES_AS_OF_SQL = TYPED_LINES_SQL + """
+CUSTOMER_FEATURES_AS_OF_SQL = TYPED_LINES_CTE + """
 SELECT customer_id,
        CAST(floor((epoch_us(TIMESTAMP '2022-09-01 00:00:00') - epoch_us(max(invoice_ts))) / 86400000000) AS BIGINT) AS recency,
        CAST(floor((epoch_us(TIMESTAMP '2022-09-01 00:00:00') - epoch_us(min(invoice_ts))) / 86400000000) AS BIGINT) AS customer_tenure,
@@ -108,7 +108,7 @@ SELECT customer_id,
 FROM clean GROUP BY customer_id
 """
 
-CUTOFF_CHURN_LABELS_SQL = TYPED_LINES_SQL + """
+CUTOFF_CHURN_LABELS_SQL = TYPED_LINES_CTE + """
 SELECT customer_id,
        CAST(floor((epoch_us(TIMESTAMP '2022-09-01 00:00:00')
                    - epoch_us(max(invoice_ts) FILTER (WHERE invoice_ts < TIMESTAMP '2022-09-01 00:00:00'))) / 86400000000) AS BIGINT) AS recency,

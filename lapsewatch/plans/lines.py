@@ -13,7 +13,7 @@ from lapsewatch.sources.tables import read_invoice_lines
 
 # Typed, filtered lines as DuckDB SQL over the raw table ``invoice_lines``;
 # the starting point of every reference query over lines.
-TYPED_LINES_SQL = r"""
+TYPED_LINES_CTE = r"""
 WITH typed AS (
   SELECT invoice, stock_code, description, quantity,
          CASE WHEN invoice_date IS NULL THEN NULL
@@ -35,8 +35,8 @@ clean AS (
 )
 """
 
-LOAD_INVOICE_LINES_SQL = TYPED_LINES_SQL + "SELECT * FROM typed"
-CLEAN_INVOICE_LINES_SQL = TYPED_LINES_SQL + "SELECT * FROM clean"
+LOAD_INVOICE_LINES_SQL = TYPED_LINES_CTE + "SELECT * FROM typed"
+CLEAN_INVOICE_LINES_SQL = TYPED_LINES_CTE + "SELECT * FROM clean"
 
 PARSE_INVOICE_DATES_SQL = r"""
 SELECT invoice_date,
