@@ -64,6 +64,18 @@ def country_vocabulary(train: DataFrame, col: str = "country") -> list[str]:
     return [r[0] for r in rows]
 
 
+def fit_imputer(scaled_train: DataFrame, numeric: list[str] = NUMERIC_FEATURES):
+    """Mean imputer over the scaled columns, fitted on scaled training rows."""
+    return Imputer(strategy="mean", inputCols=[scaled_name(c) for c in numeric], outputCols=[imputed_name(c) for c in numeric]).fit(
+        scaled_train
+    )
+
+
+def country_indexer(vocab: list[str], col: str = "country") -> StringIndexerModel:
+    """Index of each country in ``vocab``; unseen and null values get ``len(vocab)``."""
+    return StringIndexerModel.from_labels(vocab, inputCol=col, outputCol=COUNTRY_INDEX, handleInvalid="keep")
+
+
 def fit_preparation(
     train: DataFrame, numeric: list[str] = NUMERIC_FEATURES, categorical: str = "country", impute: bool = True
 ) -> PipelineModel:
@@ -73,11 +85,10 @@ def fit_preparation(
     stages = [scaler]
     numeric_out = [scaled_name(c) for c in numeric]
     if impute:
-        imputer = Imputer(strategy="mean", inputCols=numeric_out, outputCols=[imputed_name(c) for c in numeric]).fit(scaled_train)
-        stages.append(imputer)
+        stages.append(fit_imputer(scaled_train, numeric))
         numeric_out = [imputed_name(c) for c in numeric]
     vocab = country_vocabulary(train, categorical)
-    indexer = StringIndexerModel.from_labels(vocab, inputCol=categorical, outputCol=COUNTRY_INDEX, handleInvalid="keep")
+    indexer = country_indexer(vocab, categorical)
     stages.append(indexer)
     encoder = OneHotEncoder(inputCols=[COUNTRY_INDEX], outputCols=[COUNTRY_VECTOR], dropLast=True, handleInvalid="error")
     indexed_train = indexer.transform(scaled_train)
@@ -100,19 +111,6 @@ def slot_names(prep: PipelineModel, numeric: list[str] = NUMERIC_FEATURES) -> li
     return list(numeric) + [f"country_{v}" for v in preparation_vocabulary(prep)]
 
 
-def scaling_stage(prep: PipelineModel) -> SQLTransformer:
-    return prep.stages[0]
-
-
-def imputer_stage(prep: PipelineModel):
-    from pyspark.ml.feature import ImputerModel
-
-    for stage in prep.stages:
-        if isinstance(stage, ImputerModel):
-            return stage
-    raise ValueError("preparation has no imputer")
-
-
 def design_matrix_long(prepared: DataFrame, n_numeric: int, keys: list[str]) -> DataFrame:
     """Long form of the design matrix: every numeric slot, plus non-zero country slots."""
     from pyspark.ml.functions import vector_to_array

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapsewatch.schema import MODEL_FEATURES
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path}/pipeline")
+    return path_exists(spark, f"{path}/pipeline")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, features: list[str] = MODEL_FEATURES) -> None:
@@ -44,7 +44,7 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
     if len(model.stages) < 2:
         raise FileNotFoundError(f"saved model under {path} lacks its preparation")
     features = list(MODEL_FEATURES)
-    if _exists(spark, f"{path}/features"):
+    if path_exists(spark, f"{path}/features"):
         row = spark.read.schema("features array<string>").json(f"{path}/features").first()
         if row is not None and row["features"]:
             features = list(row["features"])
@@ -73,3 +73,29 @@ def append_run_record(record: DataFrame, path: str) -> None:
     record.select(F.current_timestamp().cast("timestamp_ntz").alias("written_at"), body.alias("body")).write.mode(
         "append"
     ).json(path)
+
+
+def read_run_records(spark: SparkSession, path: str, latest_only: bool = True) -> DataFrame:
+    """Run records appended by ``append_run_record``, flattened; by default only the latest."""
+    from pyspark.sql import Window
+
+    from lapsewatch.sources.runs import RUN_BODY_SCHEMA
+
+    raw = spark.read.schema("written_at timestamp_ntz, body string").json(path)
+    b = F.from_json(F.col("body"), RUN_BODY_SCHEMA)
+    flat = raw.select("written_at", b.alias("b")).select(
+        "written_at",
+        F.col("b.model_name").alias("model_name"),
+        F.col("b.model_type").alias("model_type"),
+        F.col("b.training_date").alias("training_date"),
+        F.col("b.features_used").alias("features_used"),
+        F.col("b.target").alias("target"),
+        *[F.col(f"b.performance.test_{m}").alias(m) for m in ["accuracy", "precision", "recall", "f1", "roc_auc"]],
+        F.col("b.dataset_info.n_customers").alias("n_customers"),
+        F.col("b.dataset_info.churn_rate").alias("churn_rate"),
+        F.col("b.dataset_info.analysis_date").alias("analysis_date"),
+    )
+    if latest_only:
+        order = Window.orderBy(F.col("written_at").desc(), F.col("training_date").desc())
+        flat = flat.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
+    return flat.drop("written_at")

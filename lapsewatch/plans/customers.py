@@ -139,6 +139,20 @@ def write_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def current_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written feature table of this input, writing it first if it is missing.
+
+    Downstream jobs (splits, preparation, training, scoring) read the table
+    the feature job wrote instead of recomputing it from lines.
+    """
+    from lapsewatch.operators.store import path_exists
+
+    path = table_path(spark, source_dir, "customer_features")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return write_feature_table(spark, source_dir)
+
+
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_feature_table(spark, source_dir).select(*FEATURE_TABLE_COLUMNS)
 

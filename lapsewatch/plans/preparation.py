@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import prepare, sampling
-from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, write_feature_table
+from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, current_feature_table
 from lapsewatch.schema import LABEL, MODEL_FEATURES, NUMERIC_FEATURES
 
 MODEL_COLUMNS = ["customer_id", *MODEL_FEATURES, LABEL]
@@ -91,7 +92,7 @@ STANDARDIZE_FEATURES_SQL = SPLIT_CTE + "SELECT f.customer_id, s.split, " + ", ".
 
 def split_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written feature table with ``split`` (and the internal training position)."""
-    return sampling.stratified_split(write_feature_table(spark, source_dir))
+    return sampling.stratified_split(current_feature_table(spark, source_dir))
 
 
 def stratified_split(spark, source_dir):
@@ -132,16 +133,18 @@ def prepared_customers(spark: SparkSession, source_dir: str, impute: bool = True
 
 
 def standardize_features(spark, source_dir):
-    customers, prep = prepared_customers(spark, source_dir)
-    scaled = prepare.scaling_stage(prep).transform(customers)
+    customers = split_customers(spark, source_dir)
+    scaled = prepare.fit_scaling(customers.where(F.col("split") == "train")).transform(customers)
     return scaled.select(
         "customer_id", "split", *[F.col(prepare.scaled_name(c)).alias(c) for c in NUMERIC_FEATURES]
     )
 
 
 def mean_impute(spark, source_dir):
-    customers, prep = prepared_customers(spark, source_dir)
-    imputed = prepare.imputer_stage(prep).transform(prepare.scaling_stage(prep).transform(customers))
+    customers = split_customers(spark, source_dir)
+    scaler = prepare.fit_scaling(customers.where(F.col("split") == "train"))
+    scaled = scaler.transform(customers)
+    imputed = prepare.fit_imputer(scaled.where(F.col("split") == "train")).transform(scaled)
     items = [
         F.struct(
             F.lit(c).alias("feature"),
@@ -156,9 +159,9 @@ def mean_impute(spark, source_dir):
 
 
 def one_hot_country(spark, source_dir):
-    customers, prep = prepared_customers(spark, source_dir)
-    vocab = prepare.preparation_vocabulary(prep)
-    indexed = prep.stages[2].transform(customers)
+    customers = split_customers(spark, source_dir)
+    vocab = prepare.country_vocabulary(customers.where(F.col("split") == "train"))
+    indexed = prepare.country_indexer(vocab).transform(customers)
     idx = F.col(prepare.COUNTRY_INDEX).cast("int")
     return indexed.select(
         "customer_id",
@@ -178,14 +181,24 @@ def preprocess_features(spark, source_dir):
 
 
 def encoded_feature_names(spark, source_dir):
-    customers, prep = prepared_customers(spark, source_dir)
-    names = prepare.slot_names(prep)
-    return spark.createDataFrame(list(enumerate(names)), "slot int, feature string")
+    """Slot names: the numeric inputs, then one slot per training country."""
+    customers = split_customers(spark, source_dir)
+    countries = customers.where(F.col("split") == "train").where(F.col("country").isNotNull()).select("country").distinct()
+    order = Window.orderBy("country")
+    country_slots = countries.select(
+        (F.lit(len(NUMERIC_FEATURES)) + F.row_number().over(order) - 1).cast("int").alias("slot"),
+        F.concat(F.lit("country_"), F.col("country")).alias("feature"),
+    )
+    numeric = spark.range(1).select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("slot"), F.lit(c).alias("feature")) for i, c in enumerate(NUMERIC_FEATURES)])).alias("s")
+    ).select(F.col("s.slot").cast("int").alias("slot"), F.col("s.feature").alias("feature"))
+    return numeric.unionByName(country_slots)
 
 
 def feature_nan_counts(spark, source_dir):
-    customers, prep = prepared_customers(spark, source_dir, impute=False)
-    train = prepare.scaling_stage(prep).transform(customers.where(F.col("split") == "train"))
+    customers = split_customers(spark, source_dir)
+    train_rows = customers.where(F.col("split") == "train")
+    train = prepare.fit_scaling(train_rows).transform(train_rows)
     counts = train.agg(
         *[
             F.count_if(F.col(prepare.scaled_name(c)).isNull() | F.isnan(prepare.scaled_name(c))).alias(f"n{i}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import evaluate, prepare, sampling, training
 from lapsewatch.operators import store
-from lapsewatch.plans.customers import write_feature_table
+from lapsewatch.plans.customers import current_feature_table
 from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER, NUMERIC_FEATURES
 from lapsewatch.session import table_path
 
@@ -25,27 +25,34 @@ PREPARED_COLUMNS = ["customer_id", "split", LABEL, "fold", "weight", training.UN
 
 
 def prepared_table(spark: SparkSession, source_dir: str) -> tuple[DataFrame, PipelineModel]:
-    """Write the prepared modelling table and return it with the fitted preparation."""
-    customers = sampling.stratified_split(write_feature_table(spark, source_dir))
-    train = customers.where(F.col("split") == "train")
-    prep = prepare.fit_preparation(train)
-    folds = sampling.stratified_folds(customers).select("customer_id", "fold")
-    weights = sampling.balanced_weights(train).select("customer_id", "weight")
-    table = (
-        prep.transform(customers)
-        .join(folds, "customer_id", "left")
-        .join(weights, "customer_id", "left")
-        .withColumn(training.UNIT_WEIGHT, F.lit(1.0))
-        .select(*PREPARED_COLUMNS)
-    )
+    """The prepared modelling table and its fitted preparation.
+
+    Written once per input (with the preparation saved beside it) and reused
+    by every fit, grid search and scoring job over the same input.
+    """
     path = table_path(spark, source_dir, "prepared")
-    table.write.mode("overwrite").parquet(path)
+    prep_path = table_path(spark, source_dir, "prepared_transform")
+    if not (store.path_exists(spark, f"{path}/_SUCCESS") and store.path_exists(spark, prep_path)):
+        customers = sampling.stratified_split(current_feature_table(spark, source_dir))
+        train = customers.where(F.col("split") == "train")
+        prep = prepare.fit_preparation(train)
+        folds = sampling.stratified_folds(customers).select("customer_id", "fold")
+        weights = sampling.balanced_weights(train).select("customer_id", "weight")
+        table = (
+            prep.transform(customers)
+            .join(folds, "customer_id", "left")
+            .join(weights, "customer_id", "left")
+            .withColumn(training.UNIT_WEIGHT, F.lit(1.0))
+            .select(*PREPARED_COLUMNS)
+        )
+        table.write.mode("overwrite").parquet(path)
+        prep.write().overwrite().save(prep_path)
     written = spark.read.parquet(path)
     # Iterative learners run one job per tree level or iteration; partitions
     # sized to the data keep per-task overhead from dominating small fits.
     rows = written.count()
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    return written.repartition(parts).cache(), prep
+    return written.repartition(parts).cache(), PipelineModel.load(prep_path)
 
 
 def _train_rows(prepared: DataFrame) -> DataFrame:
@@ -57,18 +64,45 @@ def fit_logistic(prepared: DataFrame):
     return training.logistic_regression(train).fit(train)
 
 
-def fit_forest(prepared: DataFrame, grid: dict = training.FOREST_GRID):
+def _search(spark, source_dir, prepared, kind, grid, estimator_of, maps_of, model_class):
+    """Cross-validated grid search, materialized once per input: the report
+    (one row per candidate) and the refitted best model are written and
+    reused by later jobs over the same input."""
+    report_path = table_path(spark, source_dir, f"search/{kind}/report")
+    model_path = table_path(spark, source_dir, f"search/{kind}/model")
     candidates = training.grid_candidates(grid)
-    base = training.forest_estimator(candidates[0])
-    model, metrics, best = training.cross_validate(base, training.forest_param_maps(base, candidates), _train_rows(prepared))
+    if store.path_exists(spark, f"{report_path}/_SUCCESS") and store.path_exists(spark, model_path):
+        rows = spark.read.parquet(report_path).orderBy("candidate").collect()
+        if len(rows) == len(candidates):
+            metrics = [r["mean_auc"] for r in rows]
+            best = next(i for i, r in enumerate(rows) if r["is_best"])
+            return model_class.load(model_path), candidates, metrics, best
+    base = estimator_of(candidates[0])
+    model, metrics, best = training.cross_validate(base, maps_of(base, candidates), _train_rows(prepared))
+    report = spark.createDataFrame(
+        [(i, float(m), i == best) for i, m in enumerate(metrics)], "candidate int, mean_auc double, is_best boolean"
+    )
+    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    model.write().overwrite().save(model_path)
     return model, candidates, metrics, best
 
 
-def fit_boosted(prepared: DataFrame, grid: dict = training.BOOSTED_GRID):
-    candidates = training.grid_candidates(grid)
-    base = training.boosted_estimator(candidates[0])
-    model, metrics, best = training.cross_validate(base, training.boosted_param_maps(base, candidates), _train_rows(prepared))
-    return model, candidates, metrics, best
+def fit_forest(prepared: DataFrame, spark=None, source_dir=None, grid: dict = training.FOREST_GRID):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    return _search(
+        spark, source_dir, prepared, "random_forest", grid,
+        training.forest_estimator, training.forest_param_maps, RandomForestClassificationModel,
+    )
+
+
+def fit_boosted(prepared: DataFrame, spark=None, source_dir=None, grid: dict = training.BOOSTED_GRID):
+    from pyspark.ml.classification import GBTClassificationModel
+
+    return _search(
+        spark, source_dir, prepared, "boosted_trees", grid,
+        training.boosted_estimator, training.boosted_param_maps, GBTClassificationModel,
+    )
 
 
 def fit_mlp(prepared: DataFrame, prep: PipelineModel):
@@ -83,13 +117,13 @@ def train_logistic(spark, source_dir):
 
 def train_random_forest(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    model, *_ = fit_forest(prepared)
+    model, *_ = fit_forest(prepared, spark, source_dir)
     return training.held_out_scores(model, prepared)
 
 
 def train_boosted_trees(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    model, *_ = fit_boosted(prepared)
+    model, *_ = fit_boosted(prepared, spark, source_dir)
     return training.held_out_scores(model, prepared)
 
 
@@ -100,12 +134,13 @@ def train_mlp(spark, source_dir):
 
 def _grid_report(spark: SparkSession, candidates: list[dict], metrics: list[float], best: int, schema: str) -> DataFrame:
     rows = [(*c.values(), float(m), i == best) for i, (c, m) in enumerate(zip(candidates, metrics))]
+    # The grid is at most a few dozen candidates: its report is built on the driver.
     return spark.createDataFrame(rows, schema)
 
 
 def grid_search_forest(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    _, candidates, metrics, best = fit_forest(prepared)
+    _, candidates, metrics, best = fit_forest(prepared, spark, source_dir)
     return _grid_report(
         spark, candidates, metrics, best,
         "n_trees int, max_depth int, min_split int, class_weight string, mean_auc double, is_best boolean",
@@ -114,7 +149,7 @@ def grid_search_forest(spark, source_dir):
 
 def grid_search_boosted(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    _, candidates, metrics, best = fit_boosted(prepared)
+    _, candidates, metrics, best = fit_boosted(prepared, spark, source_dir)
     return _grid_report(
         spark, candidates, metrics, best,
         "rounds int, max_depth int, learning_rate double, subsample double, mean_auc double, is_best boolean",
@@ -135,8 +170,8 @@ def run_training(spark: SparkSession, source_dir: str) -> dict:
     prepared, prep = prepared_table(spark, source_dir)
     fitted = {
         "logistic_regression": fit_logistic(prepared),
-        "random_forest": fit_forest(prepared)[0],
-        "boosted_trees": fit_boosted(prepared)[0],
+        "random_forest": fit_forest(prepared, spark, source_dir)[0],
+        "boosted_trees": fit_boosted(prepared, spark, source_dir)[0],
         "mlp": fit_mlp(prepared, prep),
     }
     scored = None
@@ -191,6 +226,14 @@ def run_record(spark: SparkSession, source_dir: str, selected: str, board: DataF
     ).select("h.*", "accuracy", "precision", "recall", "f1", "roc_auc", "n_customers", "churn_rate", "analysis_date")
 
 
+def latest_run_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recent record in this input's run table, training first if there is none."""
+    path = table_path(spark, source_dir, "runs")
+    if not store.path_exists(spark, path):
+        return run_training(spark, source_dir)["record"]
+    return store.read_run_records(spark, path)
+
+
 def train_churn_model(spark, source_dir):
     return run_training(spark, source_dir)["board"]
 

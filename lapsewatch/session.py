@@ -36,13 +36,32 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Names, sizes and modification times of the files in ``source_dir``."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(source_dir)
+        fs = path.getFileSystem(conf)
+        parts = []
+        for status in fs.listStatus(path):
+            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+        return "|".join(sorted(parts))
+    except Exception:
+        return ""
+
+
 def workspace(spark: SparkSession, source_dir: str) -> str:
     """Folder for everything derived from the tables in ``source_dir``.
 
-    Keyed by a digest of the source path so that jobs over different inputs
-    never overwrite each other's tables or models.
+    Keyed by a digest of the source path and of its files' sizes and
+    modification times, so jobs over different inputs, or over changed
+    input, never reuse or overwrite each other's tables and models.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    from lapsewatch import __version__
+
+    ident = f"{__version__}#{os.path.abspath(source_dir)}#{_input_fingerprint(spark, source_dir)}"
+    key = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/lapsewatch/{key}"
 
 
