@@ -59,3 +59,48 @@ def test_grid_order_is_listed_order():
     assert c[0] == {"n_trees": 50, "max_depth": 10, "min_split": 2, "class_weight": "balanced"}
     assert c[1]["class_weight"] == "none"
     assert len(training.grid_candidates(training.BOOSTED_GRID)) == 54
+
+
+def test_scoring_with_a_saved_model(spark, data_root, prepared, tmp_path):
+    from lapsewatch.operators import scoring, validation
+    from lapsewatch.plans.customers import feature_table
+
+    table, prep = prepared
+    model = training.full_model(prep, jobs.fit_logistic(table))
+    path = str(tmp_path / "scoring_model")
+    store.save_model(spark, model, path)
+    reloaded, features = store.load_model(spark, path)
+
+    records = spark.read.parquet(f"{data_root}/sf0.01/scoring_records.parquet")
+    valid = validation.validate_records(records).where(F.col("valid"))
+    scored = scoring.with_tiers(scoring.predict(reloaded, valid, ["customer_id", "snapshot_ts"], features))
+    assert scored.count() == valid.count()
+    assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+    bad_tier = scored.where(
+        ((F.col("churn_probability") >= 0.7) & (F.col("risk_level") != "high"))
+        | ((F.col("churn_probability") < 0.4) & (F.col("risk_level") != "low"))
+    )
+    assert bad_tier.count() == 0
+
+    customers = feature_table(spark, f"{data_root}/sf0.01")
+    before = scoring.predict(model, customers, ["customer_id"], features).withColumnRenamed("churn_probability", "a")
+    after = scoring.predict(reloaded, customers, ["customer_id"], features).withColumnRenamed("churn_probability", "b")
+    joined = before.join(after.select("customer_id", "b"), "customer_id")
+    assert joined.count() == customers.count()
+    assert joined.where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_unseen_country_scores(spark, prepared):
+    from pyspark.sql import Row
+
+    from lapsewatch.operators import scoring
+    from lapsewatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
+
+    table, prep = prepared
+    model = training.full_model(prep, jobs.fit_logistic(table))
+    # A made-up customer from a country no training customer has.
+    row = {c: 1.0 for c in NUMERIC_FEATURES}
+    row.update(product_variety=3, favorite_day=1, favorite_hour=10, has_return_history=0, country="Atlantis", customer_id=1)
+    df = spark.createDataFrame([Row(**row)])
+    out = scoring.predict(model, df, ["customer_id"], MODEL_FEATURES).first()
+    assert 0.0 <= out["churn_probability"] <= 1.0
