@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import evaluate, prepare, sampling, training
 from lapsewatch.operators import store
 from lapsewatch.plans.customers import current_feature_table
-from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER, NUMERIC_FEATURES
+from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER
 from lapsewatch.session import table_path
 
 ROWS_PER_PARTITION = 200_000

@@ -1,6 +1,5 @@
 """Streaming jobs equal their batch counterparts and survive a restart."""
 
-import pytest
 
 from lapsewatch.plans import customers, lines
 from lapsewatch.streaming import features as stream_features
