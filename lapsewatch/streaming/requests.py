@@ -44,7 +44,8 @@ def _write(df: DataFrame, path: str) -> None:
 
 def _process_batch(model, features: list[str], paths: dict):
     def run(batch: DataFrame, batch_id: int) -> None:
-        checked = validation.validate_requests(batch).persist()
+        everything = validation.checked_requests(batch).persist()
+        checked = everything.where(F.col("position").isNotNull() | ~F.col("readable"))
         rejected = checked.where(~F.col("request_accepted"))
         _write(
             rejected.select("request_id", "route", "received_at", "position", "reasons").withColumn("batch_id", F.lit(batch_id)),
@@ -53,7 +54,7 @@ def _process_batch(model, features: list[str], paths: dict):
         accepted = checked.where(F.col("request_accepted"))
         scored = scoring.with_tiers(scoring.predict(model, accepted, ["request_id", "position"], features))
         _write(scored.withColumn("batch_id", F.lit(batch_id)), paths["scores"])
-        status = validation.request_status(batch).where(F.col("accepted")).select("request_id")
+        status = validation.request_status_of(everything).where(F.col("accepted")).select("request_id")
         totals = status.join(scoring.batch_totals(scored, ["request_id"]), "request_id", "left").select(
             "request_id",
             F.coalesce(F.col("total_customers"), F.lit(0)).cast("long").alias("total_customers"),
@@ -61,7 +62,7 @@ def _process_batch(model, features: list[str], paths: dict):
             F.coalesce(F.col("churn_rate"), F.lit(0.0)).alias("churn_rate"),
         )
         _write(totals.withColumn("batch_id", F.lit(batch_id)), paths["totals"])
-        checked.unpersist()
+        everything.unpersist()
 
     return run
 
