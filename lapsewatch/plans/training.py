@@ -73,14 +73,15 @@ def _search(spark, source_dir, prepared, kind, grid, estimator_of, maps_of, mode
     candidates = training.grid_candidates(grid)
     if store.path_exists(spark, f"{report_path}/_SUCCESS") and store.path_exists(spark, model_path):
         rows = spark.read.parquet(report_path).orderBy("candidate").collect()
-        if len(rows) == len(candidates):
+        if len(rows) == len(candidates) and all(r["params"] == repr(c) for r, c in zip(rows, candidates)):
             metrics = [r["mean_auc"] for r in rows]
             best = next(i for i, r in enumerate(rows) if r["is_best"])
             return model_class.load(model_path), candidates, metrics, best
     base = estimator_of(candidates[0])
     model, metrics, best = training.cross_validate(base, maps_of(base, candidates), _train_rows(prepared))
     report = spark.createDataFrame(
-        [(i, float(m), i == best) for i, m in enumerate(metrics)], "candidate int, mean_auc double, is_best boolean"
+        [(i, repr(c), float(m), i == best) for i, (c, m) in enumerate(zip(candidates, metrics))],
+        "candidate int, params string, mean_auc double, is_best boolean",
     )
     report.coalesce(1).write.mode("overwrite").parquet(report_path)
     model.write().overwrite().save(model_path)
@@ -164,14 +165,19 @@ MODEL_TYPES = {
 }
 
 
-def run_training(spark: SparkSession, source_dir: str) -> dict:
+def run_training(
+    spark: SparkSession,
+    source_dir: str,
+    forest_grid: dict = training.FOREST_GRID,
+    boosted_grid: dict = training.BOOSTED_GRID,
+) -> dict:
     """The whole training job. Returns the leaderboard DataFrame, the selected
-    model name, its full pipeline, the test metrics row and the run record."""
+    model name, its full pipeline and the run record."""
     prepared, prep = prepared_table(spark, source_dir)
     fitted = {
         "logistic_regression": fit_logistic(prepared),
-        "random_forest": fit_forest(prepared, spark, source_dir)[0],
-        "boosted_trees": fit_boosted(prepared, spark, source_dir)[0],
+        "random_forest": fit_forest(prepared, spark, source_dir, forest_grid)[0],
+        "boosted_trees": fit_boosted(prepared, spark, source_dir, boosted_grid)[0],
         "mlp": fit_mlp(prepared, prep),
     }
     scored = None

@@ -18,8 +18,16 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_FALLBACK: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder for written tables, setting one only if unset."""
+    """Return the shared folder for written tables.
+
+    Read from ``spark.checkpoint.dir``. Only when the session leaves it unset
+    is a local folder created, registered as the checkpoint folder and kept
+    for the rest of the session.
+    """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         try:
@@ -27,12 +35,11 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = tempfile.mkdtemp(prefix="lapsewatch-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        key = id(spark.sparkContext)
+        if key not in _FALLBACK:
+            _FALLBACK[key] = tempfile.mkdtemp(prefix="lapsewatch-")
+            spark.sparkContext.setCheckpointDir(_FALLBACK[key])
+        root = _FALLBACK[key]
     return root.rstrip("/")
 
 
