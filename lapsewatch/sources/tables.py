@@ -20,9 +20,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(source_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which
+    then parses and pre-aggregates every line alone. Such a scan is dealt
+    round-robin to the default parallelism. A large table already scans
+    into at least that many partitions and is returned unchanged, so it
+    never pays for an extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw invoice lines with the declared schema (no inference)."""
-    return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_location(source_dir, "invoice_lines"))
+    return spread_small_scan(spark.read.schema(RAW_LINE_SCHEMA).parquet(table_location(source_dir, "invoice_lines")))
 
 
 def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:

@@ -10,7 +10,9 @@ def _plan(df) -> str:
 def test_clean_lines_push_filters_into_the_scan(spark, small_dir):
     plan = _plan(lines.clean_lines(spark, small_dir))
     assert "PushedFilters: [IsNotNull(customer_id)" in plan
-    assert "Exchange" not in plan
+    # Cleaning is narrow: the only exchange allowed is the round-robin spread
+    # of a scan with fewer partitions than cores.
+    assert "hashpartitioning" not in plan
 
 
 def test_feature_table_has_no_python_and_no_global_window(spark, small_dir):
