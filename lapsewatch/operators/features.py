@@ -32,21 +32,33 @@ from lapsewatch.functions.dates import plus_one_day, whole_days
 from lapsewatch.schema import CHURN_DAYS, FEATURE_TABLE_COLUMNS
 
 TS = "invoice_ts"
+# Line amounts are summed as whole micro-pounds: each line total is rounded
+# once to 1e-6 and summed as an exact integer, so a customer's spend never
+# depends on the order in which partitions are added up.
+MICROS = 1_000_000
 
 
 def _ts() -> Column:
     return F.col(TS)
 
 
+def _line_micros() -> Column:
+    return F.round(F.col("total_price") * F.lit(float(MICROS))).cast("long")
+
+
+def _spend(micros_sum: Column) -> Column:
+    return micros_sum.cast("double") / F.lit(float(MICROS))
+
+
 # Per-customer aggregates over clean lines, by output name.
 _AGGREGATES = {
     "n_lines": lambda: F.count(F.lit(1)),
     "frequency": lambda: F.count_distinct("invoice"),
-    "monetary": lambda: F.sum("total_price"),
+    "monetary": lambda: _spend(F.sum(_line_micros())),
     "total_quantity": lambda: F.sum("quantity"),
     "product_variety": lambda: F.count_distinct("stock_code"),
     "country": lambda: F.coalesce(F.mode("country", True), F.lit("Unknown")),
-    "avg_basket_size": lambda: F.avg("total_price"),
+    "avg_basket_size": lambda: _spend(F.sum(_line_micros())) / F.count("total_price"),
     "avg_quantity_per_order": lambda: F.avg("quantity"),
     "first_ts": lambda: F.min(_ts()),
     "last_ts": lambda: F.max(_ts()),
@@ -243,7 +255,7 @@ def cutoff_churn_labels(clean: DataFrame, cutoff, horizon_days: int = CHURN_DAYS
         F.count_if(before).alias("_n_before"),
         F.max(F.when(before, ts)).alias("_last_before"),
         F.count_distinct(F.when(before, F.col("invoice"))).alias("frequency"),
-        F.sum(F.when(before, F.col("total_price"))).alias("monetary"),
+        _spend(F.sum(F.when(before, _line_micros()))).alias("monetary"),
         F.max(after.cast("long")).alias("_bought_after"),
     )
     return agg.where(F.col("_n_before") > 0).select(

@@ -16,14 +16,16 @@ AS_OF = "2022-09-01 00:00:00"
 CUTOFF = "2022-09-01 00:00:00"
 
 # The customer feature table as DuckDB SQL (modes by count, ties to the
-# smallest value; gaps by a plain per-customer window over lines).
+# smallest value; gaps by a plain per-customer window over lines; spend in
+# whole micro-pounds, as the Spark job sums it).
 CUSTOMER_FEATURES_CTE = TYPED_LINES_CTE + """,
 a AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS analysis_ts, max(invoice_ts) AS latest_ts,
              count(*) AS n_clean_lines FROM clean),
 base AS (
   SELECT customer_id, count(*) AS n_lines, count(DISTINCT invoice) AS frequency,
-         sum(total_price) AS monetary, sum(quantity) AS total_quantity,
-         count(DISTINCT stock_code) AS product_variety, avg(total_price) AS avg_basket_size,
+         CAST(sum(CAST(round(total_price * 1000000) AS BIGINT)) AS DOUBLE) / 1000000 AS monetary,
+         sum(quantity) AS total_quantity, count(DISTINCT stock_code) AS product_variety,
+         CAST(sum(CAST(round(total_price * 1000000) AS BIGINT)) AS DOUBLE) / 1000000 / count(total_price) AS avg_basket_size,
          avg(quantity) AS avg_quantity_per_order, min(invoice_ts) AS first_ts, max(invoice_ts) AS last_ts,
          coalesce(max(CASE WHEN quantity < 0 THEN 1 ELSE 0 END), 0) AS has_return_history
   FROM clean GROUP BY customer_id
@@ -113,7 +115,8 @@ SELECT customer_id,
        CAST(floor((epoch_us(TIMESTAMP '2022-09-01 00:00:00')
                    - epoch_us(max(invoice_ts) FILTER (WHERE invoice_ts < TIMESTAMP '2022-09-01 00:00:00'))) / 86400000000) AS BIGINT) AS recency,
        count(DISTINCT invoice) FILTER (WHERE invoice_ts < TIMESTAMP '2022-09-01 00:00:00') AS frequency,
-       sum(total_price) FILTER (WHERE invoice_ts < TIMESTAMP '2022-09-01 00:00:00') AS monetary,
+       CAST(sum(CAST(round(total_price * 1000000) AS BIGINT)) FILTER (WHERE invoice_ts < TIMESTAMP '2022-09-01 00:00:00') AS DOUBLE)
+         / 1000000 AS monetary,
        CASE WHEN count(*) FILTER (WHERE invoice_ts >= TIMESTAMP '2022-09-01 00:00:00'
                                     AND invoice_ts < TIMESTAMP '2022-09-01 00:00:00' + INTERVAL 90 DAY) > 0
             THEN 0 ELSE 1 END AS churn
