@@ -29,8 +29,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     into at least that many partitions and is returned unchanged, so it
     never pays for an extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if scanned < target:
         return df.repartition(target)
     return df
 
