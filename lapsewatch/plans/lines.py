@@ -12,7 +12,7 @@ from lapsewatch.session import table_path
 from lapsewatch.sources.tables import read_invoice_lines
 
 # Typed, filtered lines as DuckDB SQL over the raw table ``invoice_lines``;
-# the starting point of every reference query over lines.
+# the starting point of every SQL check over lines.
 TYPED_LINES_CTE = r"""
 WITH typed AS (
   SELECT invoice, stock_code, description, quantity,
