@@ -7,6 +7,12 @@ reasons, scores the records of accepted ones with the model loaded once
 when the stream starts, and writes scores and per-request totals into
 partitions named by the batch id; a replayed batch overwrites its own
 partitions, so nothing is written twice.
+
+The de-duplication state holds one key per request id ever seen, which is
+what "never processed twice" requires. For long-running streams, run the
+session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) so that state lives on
+disk rather than in executor memory.
 """
 
 from __future__ import annotations
