@@ -4,12 +4,14 @@ All fits read one prepared table (design vector, label, split, fold and
 weights) that the caller has written once, so every candidate of a grid
 search scans the same materialized data instead of recomputing features.
 Cross-validation uses the label-stratified ``fold`` column and exact
-ROC-AUC (``numBins=0``); candidates are fitted in parallel on the cluster.
+ROC-AUC (``numBins=0``); all (candidate, fold) fits run as concurrent Spark
+jobs from one thread pool.
 """
 
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -20,7 +22,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,27 +150,45 @@ def boosted_param_maps(base: GBTClassifier, candidates: list[dict]) -> list[dict
     ]
 
 
-def cross_validate(base, maps: list[dict], train: DataFrame, parallelism: int = 8):
+def cross_validate(base, maps: list[dict], train: DataFrame, parallelism: int = 8, cost=None):
     """Mean held-out ROC-AUC over the ``fold`` column per candidate, and the
     best candidate refitted on all training rows. Ties go to the earlier
-    candidate."""
-    n_folds = max(2, train.select("fold").distinct().count())
-    cv = CrossValidator(
-        estimator=base,
-        estimatorParamMaps=maps,
-        evaluator=_evaluator(),
-        foldCol="fold",
-        numFolds=n_folds,
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    model = cv.fit(train)
-    metrics = [float(m) for m in model.avgMetrics]
+    candidate.
+
+    Every (candidate, fold) fit is an independent Spark job submitted from
+    one thread pool, longest first by ``cost``, so no fold waits for the
+    slowest candidate of the previous one.
+    """
+    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
+    evaluator = _evaluator()
+    tasks = [(i, k) for i in range(len(maps)) for k in folds]
+    if cost is not None:
+        tasks.sort(key=lambda t: -cost(maps[t[0]]))
+
+    def run(task):
+        i, k = task
+        model = base.copy(maps[i]).fit(train.where(F.col("fold") != k))
+        return i, evaluator.evaluate(model.transform(train.where(F.col("fold") == k)))
+
+    with ThreadPool(max(1, parallelism)) as pool:
+        results = pool.map(run, tasks)
+    per_candidate: dict[int, list[float]] = {}
+    for i, auc in results:
+        per_candidate.setdefault(i, []).append(float(auc))
+    metrics = [sum(per_candidate[i]) / len(per_candidate[i]) for i in range(len(maps))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i] if not math.isnan(metrics[i]) else -1.0, -i))
     refit = base.copy(maps[best]).fit(train)
     return refit, metrics, best
 
 
+def forest_cost(base: RandomForestClassifier):
+    return lambda m: m[base.numTrees] * m[base.maxDepth]
+
+
+def boosted_cost(base: GBTClassifier):
+    return lambda m: m[base.maxIter] * m[base.maxDepth]
+
+
 def mlp(train: DataFrame, n_inputs: int, hidden=(64, 32), max_iter: int = 500, chunk: int = 25, patience: int = 2):
     """Two-hidden-layer network with early stopping on a 10% hold-out.
 

@@ -64,7 +64,7 @@ def fit_logistic(prepared: DataFrame):
     return training.logistic_regression(train).fit(train)
 
 
-def _search(spark, source_dir, prepared, kind, grid, estimator_of, maps_of, model_class):
+def _search(spark, source_dir, prepared, kind, grid, estimator_of, maps_of, model_class, cost_of):
     """Cross-validated grid search, materialized once per input: the report
     (one row per candidate) and the refitted best model are written and
     reused by later jobs over the same input."""
@@ -78,7 +78,7 @@ def _search(spark, source_dir, prepared, kind, grid, estimator_of, maps_of, mode
             best = next(i for i, r in enumerate(rows) if r["is_best"])
             return model_class.load(model_path), candidates, metrics, best
     base = estimator_of(candidates[0])
-    model, metrics, best = training.cross_validate(base, maps_of(base, candidates), _train_rows(prepared))
+    model, metrics, best = training.cross_validate(base, maps_of(base, candidates), _train_rows(prepared), cost=cost_of(base))
     report = spark.createDataFrame(
         [(i, repr(c), float(m), i == best) for i, (c, m) in enumerate(zip(candidates, metrics))],
         "candidate int, params string, mean_auc double, is_best boolean",
@@ -93,7 +93,7 @@ def fit_forest(prepared: DataFrame, spark=None, source_dir=None, grid: dict = tr
 
     return _search(
         spark, source_dir, prepared, "random_forest", grid,
-        training.forest_estimator, training.forest_param_maps, RandomForestClassificationModel,
+        training.forest_estimator, training.forest_param_maps, RandomForestClassificationModel, training.forest_cost,
     )
 
 
@@ -102,7 +102,7 @@ def fit_boosted(prepared: DataFrame, spark=None, source_dir=None, grid: dict = t
 
     return _search(
         spark, source_dir, prepared, "boosted_trees", grid,
-        training.boosted_estimator, training.boosted_param_maps, GBTClassificationModel,
+        training.boosted_estimator, training.boosted_param_maps, GBTClassificationModel, training.boosted_cost,
     )
 
 
