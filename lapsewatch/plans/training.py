@@ -21,6 +21,9 @@ from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER
 from lapsewatch.session import table_path
 
 ROWS_PER_PARTITION = 200_000
+# One cached copy of each written modelling table per session; the table is
+# keyed by its input and never rewritten in place.
+_CACHED: dict = {}
 PREPARED_COLUMNS = ["customer_id", "split", LABEL, "fold", "weight", training.UNIT_WEIGHT, training.FEATURES]
 
 
@@ -47,12 +50,15 @@ def prepared_table(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Pip
         )
         table.write.mode("overwrite").parquet(path)
         prep.write().overwrite().save(prep_path)
-    written = spark.read.parquet(path)
-    # Iterative learners run one job per tree level or iteration; partitions
-    # sized to the data keep per-task overhead from dominating small fits.
-    rows = written.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    return written.repartition(parts).cache(), PipelineModel.load(prep_path)
+    key = (id(spark.sparkContext), path)
+    if key not in _CACHED:
+        written = spark.read.parquet(path)
+        # Iterative learners run one job per tree level or iteration; partitions
+        # sized to the data keep per-task overhead from dominating small fits.
+        rows = written.count()
+        parts = max(1, -(-rows // ROWS_PER_PARTITION))
+        _CACHED[key] = written.repartition(parts).cache()
+    return _CACHED[key], PipelineModel.load(prep_path)
 
 
 def _train_rows(prepared: DataFrame) -> DataFrame:
