@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import plus_one_day, whole_days
 from lapsewatch.operators import features
 from lapsewatch.operators.cleaning import clean_invoice_lines
-from lapsewatch.schema import CHURN_DAYS, FEATURE_TABLE_COLUMNS
+from lapsewatch.operators.store import path_exists
+from lapsewatch.schema import CHURN_DAYS, FEATURE_TABLE_COLUMNS, RAW_LINE_SCHEMA
 from lapsewatch.session import table_path
 from lapsewatch.streaming.sources import stream_invoice_lines
 
@@ -81,4 +82,8 @@ def streaming_customer_features(spark: SparkSession, source_dir: str) -> DataFra
         .start()
     )
     query.awaitTermination()
+    if not path_exists(spark, aggregates_path):
+        # Nothing clean has landed yet: an empty table with the feature columns.
+        empty = features.customer_features(clean_invoice_lines(spark.createDataFrame([], RAW_LINE_SCHEMA)))
+        return empty
     return feature_table_from_aggregates(spark.read.parquet(aggregates_path).drop("bucket"))
