@@ -1,4 +1,8 @@
-"""Jobs that explore the customer feature table."""
+"""Jobs that explore the customer feature table.
+
+They read the feature table written for this input (writing it first when
+there is none), the way a team explores the output of the feature job.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import explore, features
-from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, feature_table
+from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, current_feature_table
 from lapsewatch.plans.lines import clean_lines
 from lapsewatch.schema import EXPLORED_FEATURES, FEATURE_TABLE_COLUMNS
 
@@ -102,35 +106,35 @@ SELECT (SELECT count(*) FROM features) AS n_customers, (SELECT avg(churn) FROM f
 
 
 def churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.churn_rate(feature_table(spark, source_dir))
+    return explore.churn_rate(current_feature_table(spark, source_dir))
 
 
 def feature_cardinality(spark, source_dir):
-    return explore.feature_cardinality(feature_table(spark, source_dir))
+    return explore.feature_cardinality(current_feature_table(spark, source_dir))
 
 
 def feature_histograms(spark, source_dir):
-    return explore.feature_histograms(feature_table(spark, source_dir))
+    return explore.feature_histograms(current_feature_table(spark, source_dir))
 
 
 def feature_density(spark, source_dir):
-    return explore.feature_density(feature_table(spark, source_dir))
+    return explore.feature_density(current_feature_table(spark, source_dir))
 
 
 def correlation_matrix(spark, source_dir):
-    return explore.correlation_matrix(feature_table(spark, source_dir), CORRELATED)
+    return explore.correlation_matrix(current_feature_table(spark, source_dir), CORRELATED)
 
 
 def rfm_by_churn(spark, source_dir):
-    return explore.rfm_by_churn(feature_table(spark, source_dir))
+    return explore.rfm_by_churn(current_feature_table(spark, source_dir))
 
 
 def churn_by_country(spark, source_dir):
-    return explore.churn_by_country(feature_table(spark, source_dir))
+    return explore.churn_by_country(current_feature_table(spark, source_dir))
 
 
 def churn_correlations(spark, source_dir):
-    return explore.churn_correlations(feature_table(spark, source_dir), NUMERIC_TABLE_COLUMNS)
+    return explore.churn_correlations(current_feature_table(spark, source_dir), NUMERIC_TABLE_COLUMNS)
 
 
 def dataset_info(spark, source_dir):
