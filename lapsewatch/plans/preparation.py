@@ -125,13 +125,6 @@ def select_model_columns(spark, source_dir):
     return feature_table(spark, source_dir).select(*MODEL_COLUMNS)
 
 
-def prepared_customers(spark: SparkSession, source_dir: str, impute: bool = True):
-    """(split customers, fitted preparation) with the preparation fitted on training rows."""
-    customers = split_customers(spark, source_dir)
-    prep = prepare.fit_preparation(customers.where(F.col("split") == "train"), impute=impute)
-    return customers, prep
-
-
 def standardize_features(spark, source_dir):
     customers = split_customers(spark, source_dir)
     scaled = prepare.fit_scaling(customers.where(F.col("split") == "train")).transform(customers)
@@ -173,7 +166,12 @@ def one_hot_country(spark, source_dir):
 
 
 def preprocess_features(spark, source_dir):
-    customers, prep = prepared_customers(spark, source_dir)
+    """The design matrix in long form, from the fitted preparation that the
+    training job saves with its model (fitted on training customers only)."""
+    from lapsewatch.plans.training import prepared_table
+
+    customers = split_customers(spark, source_dir)
+    _, prep = prepared_table(spark, source_dir)
     names = prepare.slot_names(prep)
     long = prepare.design_matrix_long(prep.transform(customers), len(NUMERIC_FEATURES), ["customer_id", "split"])
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("slot") + 1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import evaluate, prepare, sampling, training
 from lapsewatch.operators import store
-from lapsewatch.plans.customers import current_feature_table
+from lapsewatch.plans.customers import current_feature_table, write_feature_table
 from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER
 from lapsewatch.session import table_path
 
@@ -178,7 +178,12 @@ def run_training(
     boosted_grid: dict = training.BOOSTED_GRID,
 ) -> dict:
     """The whole training job. Returns the leaderboard DataFrame, the selected
-    model name, its full pipeline and the run record."""
+    model name, its full pipeline and the run record.
+
+    Starts by writing the customer feature table of the input, as the
+    feature job does; the modelling table is derived from it.
+    """
+    write_feature_table(spark, source_dir)
     prepared, prep = prepared_table(spark, source_dir)
     fitted = {
         "logistic_regression": fit_logistic(prepared),
