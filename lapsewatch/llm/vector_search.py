@@ -25,11 +25,11 @@ from lapsewatch.llm.store import written
 from lapsewatch.sources.tables import read_table
 
 NEIGHBOURS = 5
-CENTROIDS = 16
+CENTROIDS = 24
 # Centroids are fitted on about so many vectors, chosen by a hash of the id; every vector is indexed.
 TRAINING_VECTORS = 20_000
 # A query looks at this share of all vectors, and at so many at least.
-SEEN_SHARE, SEEN_LEAST = 0.2, 2_000
+SEEN_SHARE, SEEN_LEAST = 0.5, 2_000
 BLOCK = 512
 
 
