@@ -7,6 +7,7 @@ columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.llm.language import keep_natural_language
 from lapsewatch.llm.line_dedup import drop_shared_lines
@@ -23,7 +24,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that three or more documents share, except in the last of them."""
-    return drop_shared_lines(docs).select(*docs.columns)
+    left = drop_shared_lines(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return left.select(*docs.columns)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
