@@ -52,7 +52,10 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
 
 
 def append_run_record(record: DataFrame, path: str) -> None:
-    """Append run records as JSON objects (one per line); earlier ones are kept."""
+    """Append run records as JSON objects (one per line); earlier ones are kept.
+
+    A record's ``run_id`` is the time of writing in microseconds.
+    """
     body = F.to_json(
         F.struct(
             "model_name",
@@ -70,9 +73,13 @@ def append_run_record(record: DataFrame, path: str) -> None:
             F.struct("n_customers", "churn_rate", "analysis_date").alias("dataset_info"),
         )
     )
-    record.select(F.current_timestamp().cast("timestamp_ntz").alias("written_at"), body.alias("body")).write.mode(
-        "append"
-    ).json(path)
+    now = F.current_timestamp()
+    record.select(F.unix_micros(now).alias("run_id"), now.cast("timestamp_ntz").alias("written_at"), body.alias("body")).write.mode("append").json(path)
+
+
+def run_table(spark: SparkSession, path: str) -> DataFrame:
+    """Appended run records as the run-record reader takes them."""
+    return spark.read.schema("run_id bigint, written_at timestamp_ntz, body string").json(path)
 
 
 def read_run_records(spark: SparkSession, path: str, latest_only: bool = True) -> DataFrame:
@@ -81,7 +88,7 @@ def read_run_records(spark: SparkSession, path: str, latest_only: bool = True) -
 
     from lapsewatch.sources.runs import RUN_BODY_SCHEMA
 
-    raw = spark.read.schema("written_at timestamp_ntz, body string").json(path)
+    raw = run_table(spark, path)
     b = F.from_json(F.col("body"), RUN_BODY_SCHEMA)
     flat = raw.select("written_at", b.alias("b")).select(
         "written_at",

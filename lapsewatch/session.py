@@ -1,77 +1,53 @@
-"""Session helpers: where jobs keep the tables and models they write.
+"""Where jobs keep the tables, models and stream progress they write.
 
-Jobs that persist results (typed lines, the feature table, models, run
-records, stream checkpoints) write below one shared folder. On a cluster
-that folder is the one named by ``spark.checkpoint.dir``, which every
-executor can reach. Only when the session leaves it unset (a laptop or a
-test) do we pick a local folder of our own and register it.
+Everything a job writes goes below one shared folder, the one named by
+``spark.checkpoint.dir``, which every executor can reach. Inside it each data
+folder has a place of its own that depends on its address alone: new files in
+the data never move a stream's progress, a saved model or the run records.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-_FALLBACK: dict[int, str] = {}
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder for written tables.
+    """The shared folder for written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    is a local folder created, registered as the checkpoint folder and kept
-    for the rest of the session.
+    A local session (a laptop or a test) that leaves ``spark.checkpoint.dir``
+    unset gets a temporary folder, registered for the rest of the session. On
+    a cluster that would scatter tables over the executors' own disks, so
+    there an unset folder is an error.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-        except Exception:
-            root = None
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
-        key = id(spark.sparkContext)
-        if key not in _FALLBACK:
-            _FALLBACK[key] = tempfile.mkdtemp(prefix="lapsewatch-")
-            spark.sparkContext.setCheckpointDir(_FALLBACK[key])
-        root = _FALLBACK[key]
+        if not context.master.split("[")[0] == "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
-def _input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Names, sizes and modification times of the files in ``source_dir``."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(source_dir)
-        fs = path.getFileSystem(conf)
-        parts = []
-        for status in fs.listStatus(path):
-            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
-        return "|".join(sorted(parts))
-    except Exception:
-        return ""
-
-
 def workspace(spark: SparkSession, source_dir: str) -> str:
-    """Folder for everything derived from the tables in ``source_dir``.
-
-    Keyed by a digest of the source path and of its files' sizes and
-    modification times, so jobs over different inputs, or over changed
-    input, never reuse or overwrite each other's tables and models.
-    """
-    from lapsewatch import __version__
-
-    ident = f"{__version__}#{os.path.abspath(source_dir)}#{_input_fingerprint(spark, source_dir)}"
-    key = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/lapsewatch/{key}"
+    """Folder for everything derived from the tables in ``source_dir``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    address = files.makeQualified(path).toString()
+    return f"{shared_dir(spark)}/lapsewatch/{hashlib.sha1(address.encode()).hexdigest()[:12]}"
 
 
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Stable location of a derived table (replaced when its job reruns)."""
     return f"{workspace(spark, source_dir)}/{name}"
+
+
+def scratch_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A location of this run alone, for tables that a job reads several times."""
+    return f"{workspace(spark, source_dir)}/runs/{name}-{uuid.uuid4().hex[:12]}"

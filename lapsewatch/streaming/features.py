@@ -12,7 +12,7 @@ Each micro-batch:
 
 Recency, tenure and the churn label depend on the analysis date (latest
 clean purchase plus one day), which any late line can move. They are
-attached when the table is read, from the aggregate store's latest
+attached when the finished table is written, from the aggregate store's latest
 purchase, so the table always equals a batch run over all lines seen.
 """
 
@@ -21,17 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import plus_one_day, whole_days
 from lapsewatch.operators import features
 from lapsewatch.operators.cleaning import clean_invoice_lines
 from lapsewatch.operators.store import path_exists
-from lapsewatch.schema import CHURN_DAYS, FEATURE_TABLE_COLUMNS, RAW_LINE_SCHEMA
+from lapsewatch.schema import RAW_LINE_SCHEMA
 from lapsewatch.session import table_path
 from lapsewatch.streaming.sources import stream_invoice_lines
 
 BUCKETS = 64
-_DATED = {"recency", "customer_tenure", "churn"}
-STORED_AGGREGATES = [c for c in FEATURE_TABLE_COLUMNS[1:] if c not in _DATED] + ["first_ts", "last_ts"]
 
 
 def _bucket(col: str = "customer_id"):
@@ -48,7 +45,7 @@ def _process_batch(spark: SparkSession, lines_path: str, aggregates_path: str):
         if not touched:
             return
         history = spark.read.parquet(lines_path).where(F.col("bucket").isin(touched)).drop("bucket", "batch_id")
-        aggregates = features.per_customer(history, STORED_AGGREGATES).withColumn("bucket", _bucket())
+        aggregates = features.per_customer(history, features.UNDATED_COLUMNS).withColumn("bucket", _bucket())
         aggregates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             aggregates_path
         )
@@ -56,21 +53,8 @@ def _process_batch(spark: SparkSession, lines_path: str, aggregates_path: str):
     return run
 
 
-def feature_table_from_aggregates(aggregates: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Attach the date-dependent columns using the latest purchase over all customers."""
-    reference = aggregates.agg(plus_one_day(F.max("last_ts")).alias("_as_of"))
-    joined = aggregates.crossJoin(F.broadcast(reference))
-    recency = whole_days(F.col("last_ts"), F.col("_as_of"))
-    cols = {
-        "recency": recency,
-        "customer_tenure": whole_days(F.col("first_ts"), F.col("_as_of")),
-        "churn": features.churn_flag(recency, churn_days),
-    }
-    return joined.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in FEATURE_TABLE_COLUMNS])
-
-
 def streaming_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the stream over everything that has landed, then read the current table."""
+    """Run the stream over everything that has landed, then write and read the current table."""
     lines_path = table_path(spark, source_dir, "stream_features/lines")
     aggregates_path = table_path(spark, source_dir, "stream_features/aggregates")
     checkpoint = table_path(spark, source_dir, "checkpoints/stream_features")
@@ -86,4 +70,6 @@ def streaming_customer_features(spark: SparkSession, source_dir: str) -> DataFra
         # Nothing clean has landed yet: an empty table with the feature columns.
         empty = features.customer_features(clean_invoice_lines(spark.createDataFrame([], RAW_LINE_SCHEMA)))
         return empty
-    return feature_table_from_aggregates(spark.read.parquet(aggregates_path).drop("bucket"))
+    table = table_path(spark, source_dir, "stream_features/table")
+    features.with_dated_columns(spark.read.parquet(aggregates_path).drop("bucket")).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)

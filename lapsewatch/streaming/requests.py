@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewatch.operators import scoring, validation
+from lapsewatch.operators.store import path_exists
 from lapsewatch.session import table_path
 from lapsewatch.streaming.sources import stream_table
 
@@ -48,6 +49,15 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
+SCORE_SCHEMA = "request_id bigint, position int, churn_prediction bigint, churn_probability double, risk_level string, confidence double"
+TOTAL_SCHEMA = "request_id bigint, total_customers bigint, churn_count bigint, churn_rate double"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An output table; empty while no request has been accepted."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _process_batch(model, features: list[str], paths: dict):
     def run(batch: DataFrame, batch_id: int) -> None:
         everything = validation.checked_requests(batch).persist()
@@ -92,9 +102,7 @@ def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
     model, features = trained_model(spark, source_dir)
     paths = run_request_stream(spark, source_dir, model, features)
-    return spark.read.parquet(paths["scores"]).select(
-        "request_id", "position", "churn_prediction", "churn_probability", "risk_level", "confidence"
-    )
+    return _read(spark, paths["scores"], SCORE_SCHEMA)
 
 
 def request_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,4 +110,4 @@ def request_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
     model, features = trained_model(spark, source_dir)
     paths = run_request_stream(spark, source_dir, model, features)
-    return spark.read.parquet(paths["totals"]).select("request_id", "total_customers", "churn_count", "churn_rate")
+    return _read(spark, paths["totals"], TOTAL_SCHEMA)
