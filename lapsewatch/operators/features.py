@@ -43,7 +43,8 @@ def _ts() -> Column:
 
 
 def _line_micros() -> Column:
-    return F.round(F.col("total_price") * F.lit(float(MICROS))).cast("long")
+    # A decimal sum cannot overflow, however much one account buys.
+    return F.round(F.col("total_price") * F.lit(float(MICROS))).cast("decimal(28,0)")
 
 
 def _spend(micros_sum: Column) -> Column:
@@ -108,7 +109,8 @@ def purchase_gaps(clean: DataFrame) -> DataFrame:
     customer and every line with a null time get a null gap; a line sharing
     its time with the line before gets 0.
     """
-    runs = _ts_runs(clean)
+    # Dealt by customer and time, so that repeating the lines of a very large account is shared.
+    runs = _ts_runs(clean).repartition("customer_id", TS)
     timed = runs.select(
         "customer_id",
         TS,
@@ -123,16 +125,19 @@ def purchase_gaps(clean: DataFrame) -> DataFrame:
     return timed.unionByName(untimed)
 
 
-def gap_statistics(clean: DataFrame) -> DataFrame:
-    """Per customer: number of non-null gaps and their sum and sum of squares."""
-    return (
-        _ts_runs(clean)
-        .groupBy("customer_id")
-        .agg(
-            (F.sum("n_at_ts") - 1).alias("n_gaps"),
-            F.coalesce(F.sum("gap_days"), F.lit(0).cast("long")).alias("gap_sum"),
-            F.coalesce(F.sum(F.col("gap_days") * F.col("gap_days")), F.lit(0).cast("long")).alias("gap_sumsq"),
-        )
+def _gap_moments(times: Column) -> Column:
+    """struct(gap_sum, gap_sumsq) over the whole-day gaps between a customer's distinct times.
+
+    The distinct purchase minutes of one customer are bounded by the time
+    span, not by the number of lines, so they fit one array.
+    """
+    n = F.size(times)
+    gaps = F.zip_with(
+        F.slice(times, 1, F.greatest(n - 1, F.lit(0))), F.slice(times, 2, F.greatest(n - 1, F.lit(0))), lambda a, b: whole_days(a, b)
+    )
+    zero = F.struct(F.lit(0).cast("long").alias("gap_sum"), F.lit(0).cast("long").alias("gap_sumsq"))
+    return F.aggregate(
+        gaps, zero, lambda s, g: F.struct((s["gap_sum"] + g).alias("gap_sum"), (s["gap_sumsq"] + g * g).alias("gap_sumsq"))
     )
 
 
@@ -190,7 +195,10 @@ def per_customer(
     if unknown:
         raise ValueError(f"unknown customer features: {unknown}")
 
-    out = clean.groupBy("customer_id").agg(*[_AGGREGATES[b]().alias(b) for b in needed])
+    aggregates = [_AGGREGATES[b]().alias(b) for b in needed]
+    if _GAPPED.intersection(names):
+        aggregates += [F.array_sort(F.collect_set(_ts())).alias("_times"), (F.count(_ts()) - 1).alias("n_gaps")]
+    out = clean.groupBy("customer_id").agg(*aggregates)
 
     if _DATED.intersection(names):
         if as_of is None:
@@ -199,7 +207,7 @@ def per_customer(
         else:
             out = out.withColumn("_as_of", _as_of_floor(as_of))
     if _GAPPED.intersection(names):
-        out = out.join(gap_statistics(clean), "customer_id", "left")
+        out = out.withColumn("_gaps", _gap_moments(F.col("_times"))).select("*", "_gaps.*")
 
     derived = {
         "recency": lambda: whole_days(F.col("last_ts"), F.col("_as_of")),
@@ -231,6 +239,19 @@ def customer_features(clean: DataFrame, as_of=None, churn_days: int = CHURN_DAYS
     return per_customer(clean, FEATURE_TABLE_COLUMNS[1:], as_of=as_of, churn_days=churn_days)
 
 
+# What the feature table takes from the lines; the dated columns follow from the first and last purchase.
+UNDATED_COLUMNS = [c for c in FEATURE_TABLE_COLUMNS[1:] if c not in _DATED] + ["first_ts", "last_ts"]
+
+
+def with_dated_columns(undated: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """The feature table from a stored table of ``UNDATED_COLUMNS``, without reading lines again."""
+    reference = undated.agg(plus_one_day(F.max("last_ts")).alias("_as_of"))
+    joined = undated.crossJoin(F.broadcast(reference))
+    recency = whole_days(F.col("last_ts"), F.col("_as_of"))
+    dated = {"recency": recency, "customer_tenure": whole_days(F.col("first_ts"), F.col("_as_of")), "churn": churn_flag(recency, churn_days)}
+    return joined.select(*[dated.get(c, F.col(c)).alias(c) for c in FEATURE_TABLE_COLUMNS])
+
+
 def return_history(typed_with_customer: DataFrame) -> DataFrame:
     """1 for customers with any negative quantity, judged on lines that only
     had the missing-customer rule applied (cancellations included)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import cleaning, features
 from lapsewatch.plans.lines import TYPED_LINES_CTE, clean_lines
 from lapsewatch.schema import FEATURE_TABLE_COLUMNS
-from lapsewatch.session import table_path
+from lapsewatch.session import scratch_path, table_path
 from lapsewatch.sources.tables import read_invoice_lines
 
 # Reference date used by the as-of recomputation and the leak-free labels.
@@ -131,29 +131,22 @@ def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.customer_features(clean_lines(spark, source_dir))
 
 
-def write_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the customer feature table (replacing any earlier one) and read it back.
+def settled_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table of the lines as they are now, for jobs that read it several times.
 
-    Reading the written table cuts the lineage: later jobs that reuse the
-    table many times (exploration, training) never recompute it from lines.
+    The lines are read once, into per-customer aggregates; the dated columns
+    are attached to those.
     """
-    path = table_path(spark, source_dir, "customer_features")
-    feature_table(spark, source_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
+    path = scratch_path(spark, source_dir, "customer_aggregates")
+    features.per_customer(clean_lines(spark, source_dir), features.UNDATED_COLUMNS).write.parquet(path)
+    return features.with_dated_columns(spark.read.parquet(path))
 
-def current_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The written feature table of this input, writing it first if it is missing.
-
-    Downstream jobs (splits, preparation, training, scoring) read the table
-    the feature job wrote instead of recomputing it from lines.
-    """
-    from lapsewatch.operators.store import path_exists
 
+def write_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the customer feature table, replacing any earlier one, and read it back."""
     path = table_path(spark, source_dir, "customer_features")
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return write_feature_table(spark, source_dir)
+    settled_feature_table(spark, source_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import explore, features
-from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, current_feature_table
+from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, feature_table, settled_feature_table
 from lapsewatch.plans.lines import clean_lines
 from lapsewatch.schema import EXPLORED_FEATURES, FEATURE_TABLE_COLUMNS
 
@@ -49,7 +49,7 @@ st AS (SELECT feature, min(value) AS lo, max(value) AS hi, count(*) AS n, stddev
 
 FEATURE_HISTOGRAMS_SQL = _HISTOGRAM_CTE + """,
 grid AS (SELECT feature, lo, hi, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM st),
-cnt AS (SELECT l.feature, CAST(least(floor((l.value - st.lo) / ((st.hi - st.lo) / 30.0)) + 1, 30) AS INTEGER) AS bin,
+cnt AS (SELECT l.feature, CAST(least(floor((l.value - st.lo) * 30.0 / (st.hi - st.lo)) + 1, 30) AS INTEGER) AS bin,
                count(*) AS n
         FROM long l JOIN st USING (feature) GROUP BY 1, 2)
 SELECT g.feature, g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 30.0) AS bin_lo,
@@ -82,7 +82,7 @@ st AS (SELECT feature,
 grid AS (SELECT feature, lo, hi, CAST(unnest([0, 1]) AS BIGINT) AS churn FROM st),
 grid2 AS (SELECT *, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM grid),
 cnt AS (SELECT u.feature, u.churn,
-               CAST(least(floor((u.value - st.lo) / ((st.hi - st.lo) / 30.0)) + 1, 30) AS INTEGER) AS bin, count(*) AS n
+               CAST(least(floor((u.value - st.lo) * 30.0 / (st.hi - st.lo)) + 1, 30) AS INTEGER) AS bin, count(*) AS n
         FROM used u JOIN st USING (feature) GROUP BY 1, 2, 3)
 SELECT g.feature, g.churn, g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 30.0) AS bin_lo,
        g.lo + g.bin * ((g.hi - g.lo) / 30.0) AS bin_hi, coalesce(cnt.n, 0) AS n
@@ -106,35 +106,35 @@ SELECT (SELECT count(*) FROM features) AS n_customers, (SELECT avg(churn) FROM f
 
 
 def churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.churn_rate(current_feature_table(spark, source_dir))
+    return explore.churn_rate(feature_table(spark, source_dir))
 
 
 def feature_cardinality(spark, source_dir):
-    return explore.feature_cardinality(current_feature_table(spark, source_dir))
+    return explore.feature_cardinality(feature_table(spark, source_dir))
 
 
 def feature_histograms(spark, source_dir):
-    return explore.feature_histograms(current_feature_table(spark, source_dir))
+    return explore.feature_histograms(settled_feature_table(spark, source_dir))
 
 
 def feature_density(spark, source_dir):
-    return explore.feature_density(current_feature_table(spark, source_dir))
+    return explore.feature_density(settled_feature_table(spark, source_dir))
 
 
 def correlation_matrix(spark, source_dir):
-    return explore.correlation_matrix(current_feature_table(spark, source_dir), CORRELATED)
+    return explore.correlation_matrix(feature_table(spark, source_dir), CORRELATED)
 
 
 def rfm_by_churn(spark, source_dir):
-    return explore.rfm_by_churn(current_feature_table(spark, source_dir))
+    return explore.rfm_by_churn(settled_feature_table(spark, source_dir))
 
 
 def churn_by_country(spark, source_dir):
-    return explore.churn_by_country(current_feature_table(spark, source_dir))
+    return explore.churn_by_country(feature_table(spark, source_dir))
 
 
 def churn_correlations(spark, source_dir):
-    return explore.churn_correlations(current_feature_table(spark, source_dir), NUMERIC_TABLE_COLUMNS)
+    return explore.churn_correlations(feature_table(spark, source_dir), NUMERIC_TABLE_COLUMNS)
 
 
 def dataset_info(spark, source_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import prepare, sampling
-from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, current_feature_table
+from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, settled_feature_table
 from lapsewatch.schema import LABEL, MODEL_FEATURES, NUMERIC_FEATURES
 
 MODEL_COLUMNS = ["customer_id", *MODEL_FEATURES, LABEL]
@@ -92,7 +92,7 @@ STANDARDIZE_FEATURES_SQL = SPLIT_CTE + "SELECT f.customer_id, s.split, " + ", ".
 
 def split_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written feature table with ``split`` (and the internal training position)."""
-    return sampling.stratified_split(current_feature_table(spark, source_dir))
+    return sampling.stratified_split(settled_feature_table(spark, source_dir))
 
 
 def stratified_split(spark, source_dir):

@@ -1,5 +1,6 @@
 """Physical plan shape: pushdown, no Python in hot paths, skew-safe gap path."""
 
+from lapsewatch.operators import features
 from lapsewatch.plans import customers, lines
 
 
@@ -10,17 +11,18 @@ def _plan(df) -> str:
 def test_clean_lines_push_filters_into_the_scan(spark, small_dir):
     plan = _plan(lines.clean_lines(spark, small_dir))
     assert "PushedFilters: [IsNotNull(customer_id)" in plan
-    # Cleaning is narrow: the only exchange allowed is the round-robin spread
-    # of a scan with fewer partitions than cores.
-    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan
 
 
 def test_feature_table_has_no_python_and_no_global_window(spark, small_dir):
     plan = _plan(customers.feature_table(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows
-    assert all("windowspecdefinition(customer_id" in line for line in windows)
+    assert "Window [" not in plan
+
+
+def test_written_aggregates_read_the_lines_once(spark, small_dir):
+    clean = lines.clean_lines(spark, small_dir)
+    assert _plan(features.per_customer(clean, features.UNDATED_COLUMNS)).count("FileScan parquet") == 1
 
 
 def test_projection_prunes_scan_columns(spark, small_dir):
