@@ -11,10 +11,12 @@ jobs from one thread pool.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -22,7 +24,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.schema import LABEL, SEED
@@ -126,67 +128,102 @@ def boosted_estimator(c: dict) -> GBTClassifier:
     )
 
 
-def forest_param_maps(base: RandomForestClassifier, candidates: list[dict]) -> list[dict]:
-    return [
-        {
-            base.numTrees: c["n_trees"],
-            base.maxDepth: MAX_TREE_DEPTH if c["max_depth"] is None else c["max_depth"],
-            base.minInstancesPerNode: max(1, c["min_split"] // 2),
-            base.weightCol: "weight" if c["class_weight"] == "balanced" else UNIT_WEIGHT,
-        }
-        for c in candidates
-    ]
+def _forest_fits(candidates: list[dict]) -> list[list[int]]:
+    """Candidates that differ in depth alone, the deepest first."""
+    depth = {i: MAX_TREE_DEPTH if c["max_depth"] is None else c["max_depth"] for i, c in enumerate(candidates)}
+    groups: dict[tuple, list[int]] = {}
+    for i in sorted(depth, key=lambda i: -depth[i]):
+        groups.setdefault(tuple(v for k, v in candidates[i].items() if k != "max_depth"), []).append(i)
+    return list(groups.values())
 
 
-def boosted_param_maps(base: GBTClassifier, candidates: list[dict]) -> list[dict]:
-    return [
-        {
-            base.maxIter: c["rounds"],
-            base.maxDepth: c["max_depth"],
-            base.stepSize: c["learning_rate"],
-            base.subsamplingRate: c["subsample"],
-        }
-        for c in candidates
-    ]
+def _boosted_fits(candidates: list[dict]) -> list[list[int]]:
+    """Candidates that differ in rounds alone, the longest first."""
+    groups: dict[tuple, list[int]] = {}
+    for i in sorted(range(len(candidates)), key=lambda i: -candidates[i]["rounds"]):
+        groups.setdefault(tuple(v for k, v in candidates[i].items() if k != "rounds"), []).append(i)
+    return list(groups.values())
 
 
-def cross_validate(base, maps: list[dict], train: DataFrame, parallelism: int = 8, cost=None):
+def fit_forests(train: DataFrame, candidates: list[dict]) -> Iterator:
+    """A model for each candidate, given deepest first.
+
+    Where no tree of a deeper fit passes a candidate's depth, the limit would
+    have changed nothing, and that fit is the candidate's model.
+    """
+    model, reached = None, None
+    for c in candidates:
+        limit = MAX_TREE_DEPTH if c["max_depth"] is None else c["max_depth"]
+        if model is None or reached > limit:
+            model = forest_estimator(c).fit(train)
+            reached = max(tree.depth for tree in model.trees)
+        yield model
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` rounds of boosting."""
+    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
+    if rounds >= len(trees):
+        return model
+    gateway = SparkSession.active().sparkContext._gateway
+    few = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    own = gateway.new_array(gateway.jvm.double, rounds)
+    for i in range(rounds):
+        few[i], own[i] = trees[i], weights[i]
+    java = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, few, own)
+    java.setFeaturesCol(FEATURES)
+    return GBTClassificationModel(java)
+
+
+def fit_boosted(train: DataFrame, candidates: list[dict]) -> Iterator:
+    """A model for each candidate, given longest first: shorter ones are the start of the longest."""
+    longest = boosted_estimator(candidates[0]).fit(train)
+    for c in candidates:
+        yield first_rounds(longest, c["rounds"])
+
+
+# How each kind of model groups candidates that share fits, fits such a group, and how long that takes.
+SEARCHES = {
+    "random_forest": (_forest_fits, fit_forests, lambda c: c["n_trees"], forest_estimator),
+    "boosted_trees": (_boosted_fits, fit_boosted, lambda c: c["rounds"] * c["max_depth"], boosted_estimator),
+}
+
+
+def cross_validate(kind: str, candidates: list[dict], train: DataFrame, finished: dict | None = None, keep=None, parallelism: int = 8):
     """Mean held-out ROC-AUC over the ``fold`` column per candidate, and the
-    best candidate refitted on all training rows. Ties go to the earlier
-    candidate.
+    index of the best one; ties go to the earlier candidate.
 
-    Every (candidate, fold) fit is an independent Spark job submitted from
-    one thread pool, longest first by ``cost``, so no fold waits for the
-    slowest candidate of the previous one.
+    All (group, fold) fits are independent Spark jobs submitted from one
+    thread pool, longest first. ``finished`` has the ROC-AUC of earlier fits by
+    (candidate, fold), which are not repeated, and ``keep`` is called with
+    those of each group as it ends, so a stopped search can go on.
     """
+    group_of, fit, cost, _ = SEARCHES[kind]
+    finished = dict(finished or {})
     folds = sorted(r[0] for r in train.select("fold").distinct().collect())
     evaluator = _evaluator()
-    tasks = [(i, k) for i in range(len(maps)) for k in folds]
-    if cost is not None:
-        tasks.sort(key=lambda t: -cost(maps[t[0]]))
-
-    def run(task):
-        i, k = task
-        model = base.copy(maps[i]).fit(train.where(F.col("fold") != k))
-        return i, evaluator.evaluate(model.transform(train.where(F.col("fold") == k)))
 
+    def run(task: tuple[list[int], int]) -> dict:
+        group, fold = task
+        models = fit(train.where(F.col("fold") != fold), [candidates[i] for i in group])
+        held = train.where(F.col("fold") == fold)
+        scores, last = {}, None
+        for i, model in zip(group, models):
+            if last is None or model is not last[0]:
+                last = model, float(evaluator.evaluate(model.transform(held)))
+            scores[i, fold] = last[1]
+        if keep is not None:
+            keep(scores)
+        return scores
+
+    tasks = [(g, k) for g in group_of(candidates) for k in folds if any((i, k) not in finished for i in g)]
+    tasks.sort(key=lambda t: -cost(candidates[t[0][0]]))
     with ThreadPool(max(1, parallelism)) as pool:
-        results = pool.map(run, tasks)
-    per_candidate: dict[int, list[float]] = {}
-    for i, auc in results:
-        per_candidate.setdefault(i, []).append(float(auc))
-    metrics = [sum(per_candidate[i]) / len(per_candidate[i]) for i in range(len(maps))]
+        for scores in pool.imap_unordered(run, tasks):
+            finished.update(scores)
+    metrics = [sum(finished[i, k] for k in folds) / len(folds) for i in range(len(candidates))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i] if not math.isnan(metrics[i]) else -1.0, -i))
-    refit = base.copy(maps[best]).fit(train)
-    return refit, metrics, best
-
-
-def forest_cost(base: RandomForestClassifier):
-    return lambda m: m[base.numTrees] * m[base.maxDepth]
-
-
-def boosted_cost(base: GBTClassifier):
-    return lambda m: m[base.maxIter] * m[base.maxDepth]
+    return metrics, best
 
 
 def mlp(train: DataFrame, n_inputs: int, hidden=(64, 32), max_iter: int = 500, chunk: int = 25, patience: int = 2):

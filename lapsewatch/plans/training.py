@@ -9,56 +9,47 @@ to the run table; scoring jobs load that model once.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import evaluate, prepare, sampling, training
 from lapsewatch.operators import store
-from lapsewatch.plans.customers import current_feature_table, write_feature_table
+from lapsewatch.plans.customers import settled_feature_table, write_feature_table
 from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER
-from lapsewatch.session import table_path
+from lapsewatch.session import scratch_path, table_path
 
-ROWS_PER_PARTITION = 200_000
-# One cached copy of each written modelling table per session; the table is
-# keyed by its input and never rewritten in place.
-_CACHED: dict = {}
 PREPARED_COLUMNS = ["customer_id", "split", LABEL, "fold", "weight", training.UNIT_WEIGHT, training.FEATURES]
 
 
-def prepared_table(spark: SparkSession, source_dir: str) -> tuple[DataFrame, PipelineModel]:
+def prepared_table(
+    spark: SparkSession, source_dir: str, customers: DataFrame | None = None, partitions: int | None = None
+) -> tuple[DataFrame, PipelineModel]:
     """The prepared modelling table and its fitted preparation.
 
-    Written once per input (with the preparation saved beside it) and reused
-    by every fit, grid search and scoring job over the same input.
+    Made from the lines as they are now, or from a given feature table.
+    Learners sample rows by partition, so a model can change with their
+    number; ``partitions`` fixes it, by default the table is read as written.
     """
-    path = table_path(spark, source_dir, "prepared")
-    prep_path = table_path(spark, source_dir, "prepared_transform")
-    if not (store.path_exists(spark, f"{path}/_SUCCESS") and store.path_exists(spark, prep_path)):
-        customers = sampling.stratified_split(current_feature_table(spark, source_dir))
-        train = customers.where(F.col("split") == "train")
-        prep = prepare.fit_preparation(train)
-        folds = sampling.stratified_folds(customers).select("customer_id", "fold")
-        weights = sampling.balanced_weights(train).select("customer_id", "weight")
-        table = (
-            prep.transform(customers)
-            .join(folds, "customer_id", "left")
-            .join(weights, "customer_id", "left")
-            .withColumn(training.UNIT_WEIGHT, F.lit(1.0))
-            .select(*PREPARED_COLUMNS)
-        )
-        table.write.mode("overwrite").parquet(path)
-        prep.write().overwrite().save(prep_path)
-    key = (id(spark.sparkContext), path)
-    if key not in _CACHED:
-        written = spark.read.parquet(path)
-        # Iterative learners run one job per tree level or iteration; partitions
-        # sized to the data keep per-task overhead from dominating small fits.
-        rows = written.count()
-        parts = max(1, -(-rows // ROWS_PER_PARTITION))
-        _CACHED[key] = written.repartition(parts).cache()
-    return _CACHED[key], PipelineModel.load(prep_path)
+    customers = sampling.stratified_split(customers if customers is not None else settled_feature_table(spark, source_dir))
+    train = customers.where(F.col("split") == "train")
+    prep = prepare.fit_preparation(train)
+    folds = sampling.stratified_folds(customers).select("customer_id", "fold")
+    weights = sampling.balanced_weights(train).select("customer_id", "weight")
+    table = (
+        prep.transform(customers)
+        .join(folds, "customer_id", "left")
+        .join(weights, "customer_id", "left")
+        .withColumn(training.UNIT_WEIGHT, F.lit(1.0))
+        .select(*PREPARED_COLUMNS)
+    )
+    path = scratch_path(spark, source_dir, "prepared")
+    (table.repartition(partitions, "customer_id") if partitions else table).write.parquet(path)
+    return spark.read.parquet(path), prep
 
 
 def _train_rows(prepared: DataFrame) -> DataFrame:
@@ -70,46 +61,46 @@ def fit_logistic(prepared: DataFrame):
     return training.logistic_regression(train).fit(train)
 
 
-def _search(spark, source_dir, prepared, kind, grid, estimator_of, maps_of, model_class, cost_of):
-    """Cross-validated grid search, materialized once per input: the report
-    (one row per candidate) and the refitted best model are written and
-    reused by later jobs over the same input."""
-    report_path = table_path(spark, source_dir, f"search/{kind}/report")
-    model_path = table_path(spark, source_dir, f"search/{kind}/model")
+def _digest(train: DataFrame) -> str:
+    """A fingerprint of the training rows, whatever their order."""
+    row = F.xxhash64("customer_id", "fold", "weight", LABEL, vector_to_array(F.col(training.FEATURES)))
+    found = train.select(row.alias("h")).agg(F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
+    return hashlib.sha1(repr(tuple(found)).encode()).hexdigest()[:16]
+
+
+def _search(spark: SparkSession, source_dir: str, prepared: DataFrame, kind: str, grid: dict):
+    """Grid search: the best candidate refitted on all training rows, the
+    candidates, their mean ROC-AUC and the best one's index.
+
+    The ROC-AUC of each finished fit is kept under a fingerprint of the
+    training rows. A search that was stopped goes on where it was, one that is
+    repeated over the same rows fits nothing but the best model, and new lines
+    start a new one.
+    """
+    train = _train_rows(prepared)
+    folder = table_path(spark, source_dir, f"search/{kind}/{_digest(train)}")
     candidates = training.grid_candidates(grid)
-    if store.path_exists(spark, f"{report_path}/_SUCCESS") and store.path_exists(spark, model_path):
-        rows = spark.read.parquet(report_path).orderBy("candidate").collect()
-        if len(rows) == len(candidates) and all(r["params"] == repr(c) for r, c in zip(rows, candidates)):
-            metrics = [r["mean_auc"] for r in rows]
-            best = next(i for i, r in enumerate(rows) if r["is_best"])
-            return model_class.load(model_path), candidates, metrics, best
-    base = estimator_of(candidates[0])
-    model, metrics, best = training.cross_validate(base, maps_of(base, candidates), _train_rows(prepared), cost=cost_of(base))
-    report = spark.createDataFrame(
-        [(i, repr(c), float(m), i == best) for i, (c, m) in enumerate(zip(candidates, metrics))],
-        "candidate int, params string, mean_auc double, is_best boolean",
-    )
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
-    model.write().overwrite().save(model_path)
-    return model, candidates, metrics, best
+    schema = "candidate string, fold int, auc double"
+    done = {}
+    if store.path_exists(spark, folder):
+        done = {(r["candidate"], r["fold"]): r["auc"] for r in spark.read.schema(schema).option("recursiveFileLookup", True).json(folder).collect()}
 
+    def keep(scores: dict) -> None:
+        rows = [(repr(candidates[i]), fold, auc) for (i, fold), auc in scores.items()]
+        # A folder for each group: writers that share one would remove each other's unfinished files.
+        spark.createDataFrame(rows, schema).coalesce(1).write.json(f"{folder}/{uuid.uuid4().hex}")
 
-def fit_forest(prepared: DataFrame, spark=None, source_dir=None, grid: dict = training.FOREST_GRID):
-    from pyspark.ml.classification import RandomForestClassificationModel
+    finished = {(i, fold): auc for i, c in enumerate(candidates) for (name, fold), auc in done.items() if name == repr(c)}
+    metrics, best = training.cross_validate(kind, candidates, train, finished, keep)
+    return training.SEARCHES[kind][-1](candidates[best]).fit(train), candidates, metrics, best
 
-    return _search(
-        spark, source_dir, prepared, "random_forest", grid,
-        training.forest_estimator, training.forest_param_maps, RandomForestClassificationModel, training.forest_cost,
-    )
 
+def fit_forest(spark: SparkSession, source_dir: str, prepared: DataFrame, grid: dict = training.FOREST_GRID):
+    return _search(spark, source_dir, prepared, "random_forest", grid)
 
-def fit_boosted(prepared: DataFrame, spark=None, source_dir=None, grid: dict = training.BOOSTED_GRID):
-    from pyspark.ml.classification import GBTClassificationModel
 
-    return _search(
-        spark, source_dir, prepared, "boosted_trees", grid,
-        training.boosted_estimator, training.boosted_param_maps, GBTClassificationModel, training.boosted_cost,
-    )
+def fit_boosted(spark: SparkSession, source_dir: str, prepared: DataFrame, grid: dict = training.BOOSTED_GRID):
+    return _search(spark, source_dir, prepared, "boosted_trees", grid)
 
 
 def fit_mlp(prepared: DataFrame, prep: PipelineModel):
@@ -124,13 +115,13 @@ def train_logistic(spark, source_dir):
 
 def train_random_forest(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    model, *_ = fit_forest(prepared, spark, source_dir)
+    model, *_ = fit_forest(spark, source_dir, prepared)
     return training.held_out_scores(model, prepared)
 
 
 def train_boosted_trees(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    model, *_ = fit_boosted(prepared, spark, source_dir)
+    model, *_ = fit_boosted(spark, source_dir, prepared)
     return training.held_out_scores(model, prepared)
 
 
@@ -147,7 +138,7 @@ def _grid_report(spark: SparkSession, candidates: list[dict], metrics: list[floa
 
 def grid_search_forest(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    _, candidates, metrics, best = fit_forest(prepared, spark, source_dir)
+    _, candidates, metrics, best = fit_forest(spark, source_dir, prepared)
     return _grid_report(
         spark, candidates, metrics, best,
         "n_trees int, max_depth int, min_split int, class_weight string, mean_auc double, is_best boolean",
@@ -156,7 +147,7 @@ def grid_search_forest(spark, source_dir):
 
 def grid_search_boosted(spark, source_dir):
     prepared, _ = prepared_table(spark, source_dir)
-    _, candidates, metrics, best = fit_boosted(prepared, spark, source_dir)
+    _, candidates, metrics, best = fit_boosted(spark, source_dir, prepared)
     return _grid_report(
         spark, candidates, metrics, best,
         "rounds int, max_depth int, learning_rate double, subsample double, mean_auc double, is_best boolean",
@@ -183,12 +174,11 @@ def run_training(
     Starts by writing the customer feature table of the input, as the
     feature job does; the modelling table is derived from it.
     """
-    write_feature_table(spark, source_dir)
-    prepared, prep = prepared_table(spark, source_dir)
+    prepared, prep = prepared_table(spark, source_dir, write_feature_table(spark, source_dir))
     fitted = {
         "logistic_regression": fit_logistic(prepared),
-        "random_forest": fit_forest(prepared, spark, source_dir, forest_grid)[0],
-        "boosted_trees": fit_boosted(prepared, spark, source_dir, boosted_grid)[0],
+        "random_forest": fit_forest(spark, source_dir, prepared, forest_grid)[0],
+        "boosted_trees": fit_boosted(spark, source_dir, prepared, boosted_grid)[0],
         "mlp": fit_mlp(prepared, prep),
     }
     scored = None
@@ -251,6 +241,17 @@ def latest_run_record(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_run_records(spark, path)
 
 
+def selected_model_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The selected model's true against predicted churn counts on the test customers.
+
+    Reads the scores and the choice that the training job wrote.
+    """
+    trained_model(spark, source_dir)
+    selected = spark.read.parquet(table_path(spark, source_dir, "training_board")).where("selected").select("model_name").distinct()
+    scores = spark.read.parquet(table_path(spark, source_dir, "training_scores")).where(F.col("split") == "test")
+    return evaluate.confusion_matrix(scores.join(F.broadcast(selected), "model_name"), ["model_name"])
+
+
 def train_churn_model(spark, source_dir):
     return run_training(spark, source_dir)["board"]
 

@@ -50,15 +50,23 @@ def test_run_record_reads_back(job):
     spark, data, out = job
     record = out["record"].first()
     assert record["features_used"] == MODEL_FEATURES and record["target"] == "churn"
+    from lapsewatch.operators.store import run_table
     from lapsewatch.session import table_path
 
-    raw = spark.read.schema("run_id bigint, written_at timestamp_ntz, body string").json(table_path(spark, data, "runs"))
-    info = model_info(raw.withColumn("run_id", F.lit(1).cast("long"))).first()
+    info = model_info(run_table(spark, table_path(spark, data, "runs"))).first()
     assert info["model_name"] == out["selected"] and info["n_features"] == 12
     assert info["f1"] == pytest.approx(record["f1"])
     assert scoring.run_metadata(spark, data).count() == 1
 
 
+def test_confusion_matrix_agrees_with_the_test_row(job):
+    spark, data, out = job
+    cells = {(r["churn"], r["prediction"]): r["n"] for r in training.selected_model_confusion_matrix(spark, data).collect()}
+    test = out["board"].where("split = 'test'").first()
+    assert len(cells) == 4
+    assert (cells[0, 0] + cells[1, 1]) / sum(cells.values()) == pytest.approx(test["accuracy"])
+
+
 def test_scoring_jobs(job):
     spark, data, _ = job
     valid = request_jobs.checked_scoring_records(spark, data).where("valid").count()
