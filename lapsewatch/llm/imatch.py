@@ -134,7 +134,8 @@ def fingerprint_edits(docs: DataFrame, terms: DataFrame) -> DataFrame:
                     other = of(edited)
                     rows.append((last_doc, len(last), sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), last_mark, other, likeness(last_mark, other), likeness(last_mark, mark)))
                 held = None if ahead else (doc, text, mark)
-            yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return in_order(docs.select("doc_id", "text")).select("doc_id", "text", "_ahead").mapInPandas(compare, schema)

@@ -29,7 +29,8 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
                 if len(held) > _HELD_TERMS:
                     yield pd.DataFrame({"term": list(held), "n": list(held.values())})
                     held.clear()
-        yield pd.DataFrame({"term": list(held), "n": list(held.values())})
+        if held:
+            yield pd.DataFrame({"term": list(held), "n": list(held.values())})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "term string, n long")
     return counted.groupBy("term").agg(F.sum("n").alias("n_docs"))
