@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.cuckoo import CuckooFilter, build
+from lapsewatch.llm.membership import possibly_in
 from lapsewatch.llm.store import documents, new_folder, written
 from lapsewatch.operators.store import path_exists
 
@@ -228,9 +229,12 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     spark = docs.sparkSession
     index = LineIndex(spark, new_folder(spark, "line-index"))
     index.add(docs.where(F.col(key).isNotNull()), key)
-    lost = index.drops().select(F.col("doc").alias("_doc"), F.col("keys").alias("_keys"))
-    joined = docs.drop("n_lines", "n_dropped").join(lost, F.col(key) == F.col("_doc"), "left").withColumn("_new", prune_lines(F.col("text"), F.col("_keys")))
-    return joined.withColumns({c: F.col(f"_new.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_keys", "_new")
+    lost = written(index.drops().select(F.col("doc").alias("_doc"), F.col("keys").alias("_keys")), "lost-lines")
+    marked = docs.drop("n_lines", "n_dropped").withColumn("_listed", possibly_in(F.col(key), lost.select("_doc")))
+    whole = marked.where("NOT _listed").withColumns({"_doc": F.lit(None).cast(lost.schema["_doc"].dataType), "_keys": F.lit(None).cast("array<binary>")})
+    both = whole.unionByName(marked.where("_listed").join(lost, F.col(key) == F.col("_doc"), "left"))
+    pruned = both.withColumn("_new", prune_lines(F.col("text"), F.col("_keys")))
+    return pruned.withColumns({c: F.col(f"_new.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_keys", "_new", "_listed")
 
 
 def dedup_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.bag_minhash import band_keys, overlaps, shingle_bags, signatures, slices
 from lapsewatch.llm.links import components
+from lapsewatch.llm.membership import possibly_in
 from lapsewatch.llm.store import documents, written
 
 SIMILARITY = 0.8
@@ -98,8 +99,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = SIM
     nodes = copies.where("doc = node").select("node").distinct()
     pairs = written(candidate_pairs(signed.select(F.col("doc").alias("node"), "bands").join(nodes, "node", "left_semi").dropDuplicates(["node"])), "pairs")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = written(docs.withColumnRenamed("doc", "node").join(involved, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
+    involved = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
+    near = docs.where(possibly_in(F.col("doc"), involved)).withColumnRenamed("doc", "node")
+    texts = written(near.join(involved, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
     # Each node's closest partner first: most others are then connected and need no comparison.
     closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a"))
     links = _verified(closest, texts, threshold)
@@ -117,8 +119,10 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Rows without an id all stay.
     """
-    extra = near_duplicates(docs, key).where(F.col(key) != F.col("class_id")).select(key)
-    return docs.join(written(extra, "near-copies"), key, "left_anti")
+    extra = written(near_duplicates(docs, key).where(F.col(key) != F.col("class_id")).select(key), "near-copies")
+    marked = docs.withColumn("_listed", possibly_in(F.col(key), extra))
+    unsure = marked.where("_listed").join(extra, key, "left_anti")
+    return marked.where("NOT _listed").unionByName(unsure).drop("_listed")
 
 
 def classify_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
