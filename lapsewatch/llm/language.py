@@ -12,8 +12,6 @@ three letters and never cross words; a word's edges count as letters.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,61 +26,30 @@ UNDETERMINED = "und"
 # Texts whose n-grams lie this close to no language at all are not natural language.
 MIN_SCORE = 0.1
 
-_WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 200_000
-
-
-class _Grams:
-    """N-gram counts of texts. Words repeat, so their n-grams are kept; the
-    cache is emptied when full and never affects a result."""
-
-    def __init__(self) -> None:
-        self.clear()
-
-    def clear(self) -> None:
-        self.ids: dict[int, int] = {}
-        self.codes = np.empty(1 << 16, np.int64)
-        self.words: dict[str, np.ndarray] = {}
-
-    def _of_word(self, word: str) -> np.ndarray:
-        letters = np.frombuffer(f" {word} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        two = (letters[:-1] << 21) | letters[1:]
-        codes = np.concatenate([letters[1:-1], two, (two[:-1] << 21) | letters[2:]])
-        ids = np.empty(len(codes), np.int64)
-        for i, code in enumerate(codes.tolist()):
-            known = self.ids.get(code)
-            if known is None:
-                known = self.ids[code] = len(self.ids)
-                if known == len(self.codes):
-                    self.codes = np.concatenate([self.codes, np.empty_like(self.codes)])
-                self.codes[known] = code
-            ids[i] = known
-        return ids
-
-    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of a text's n-grams and how often each occurs."""
-        if len(self.words) > _CACHED_WORDS:
-            self.clear()
-        words = Counter(_WORD.findall(text.lower())) if text else {}
-        if not words:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        parts = []
-        for word in words:
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self._of_word(word)
-                if len(word) <= 64:
-                    self.words[word] = ids
-            parts.append(ids)
-        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(x) for x in parts])
-        counts = np.bincount(np.concatenate(parts), weights=times).astype(np.int64)
-        found = np.flatnonzero(counts)
-        return self.codes[found], counts[found]
+_EDGE = 32
+_LETTER = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+_TEXTS_AT_ONCE = 64
+
+
+def gram_counts(*texts: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the texts' n-grams in order, and how often each occurs in all of them."""
+    joined = f" {' '.join(t for t in texts if t)} ".lower()
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    points[~_LETTER[points]] = _EDGE
+    letters = points[np.append(True, (points[1:] != _EDGE) | (points[:-1] != _EDGE))]
+    if len(letters) == 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    two = (letters[:-1] << 21) | letters[1:]
+    three = ((two[:-1] << 21) | letters[2:])[letters[1:-1] != _EDGE]
+    codes = np.concatenate([letters[letters != _EDGE], two, three])
+    codes.sort()
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.diff(np.append(first, len(codes)))
 
 
 def ranked(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` most frequent codes, most frequent first, ties by code."""
-    return codes[np.lexsort((codes, -counts))[:size]]
+    """The ``size`` most frequent of ordered codes, most frequent first, ties by code."""
+    return codes[np.argsort(-counts, kind="stable")[:size]]
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
@@ -93,13 +60,12 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams = _Grams()
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                seen = [grams.count(t) for t in texts]
-                codes, at = np.unique(np.concatenate([c for c, _ in seen]), return_inverse=True)
-                n = np.bincount(at, weights=np.concatenate([k for _, k in seen]), minlength=len(codes))
-                yield pd.DataFrame({"lang": lang, "gram": codes, "n": n.astype(np.int64)})
+                for at in range(0, len(texts), _TEXTS_AT_ONCE):
+                    codes, n = gram_counts(*texts.iloc[at : at + _TEXTS_AT_ONCE])
+                    if len(codes):
+                        yield pd.DataFrame({"lang": lang, "gram": codes, "n": n})
 
     counts = (
         labelled.where(F.col("lang").isNotNull()).select("lang", "text")
@@ -126,8 +92,8 @@ def identify(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Col
         own = rows[rows["lang"] == lang]
         places[np.searchsorted(known, own["gram"].to_numpy(np.int64)), i] = own["place"].to_numpy(np.int64)
 
-    def nearest(grams: _Grams, text: str | None) -> tuple[str, float]:
-        top = ranked(*grams.count(text), size)
+    def nearest(text: str | None) -> tuple[str, float]:
+        top = ranked(*gram_counts(text), size)
         if not len(top) or not langs:
             return UNDETERMINED, 0.0
         at = np.searchsorted(known, top)
@@ -139,9 +105,8 @@ def identify(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Col
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        grams = _Grams()
         for texts in batches:
-            yield pd.DataFrame([nearest(grams, t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
 
     return predict(text)
 
