@@ -32,7 +32,7 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
 
 
-def slices(texts: list[str | None], most_chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str | None], most_chars: int = 500_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts small enough to be worked on at once; a longer text is a range by itself."""
     start = chars = 0
     for i, text in enumerate(texts):

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.memory import release
 from lapsewatch.llm.store import documents
 
 PROFILE_SIZE = 300
@@ -107,6 +108,7 @@ def identify(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Col
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
+        release()
 
     return predict(text)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.bag_minhash import band_keys, overlaps, shingle_bags, signatures, slices
 from lapsewatch.llm.links import components
 from lapsewatch.llm.membership import possibly_in
+from lapsewatch.llm.memory import release
 from lapsewatch.llm.store import documents, written
 
 SIMILARITY = 0.8
@@ -41,6 +42,7 @@ def bands_of(text: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
             for a, b in slices(texts):
                 found += list(band_keys(signatures(b - a, *shingle_bags(texts[a:b]), bands * rows), rows))
             yield pd.Series(found, dtype=object)
+        release()
 
     return sign(text)
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.memory import release
 from lapsewatch.llm.pieces import NORMAL, PieceModel, default_model, segments
 from lapsewatch.llm.store import documents
 
@@ -153,6 +154,8 @@ def token_count(text: Column, model: bytes) -> Column:
             for at in range(0, len(texts), _TEXTS_AT_ONCE):
                 found += counter.count(texts.iloc[at : at + _TEXTS_AT_ONCE].tolist())
             yield pd.Series(found, dtype="int64")
+        del counter
+        release()
 
     return count(text)
 
