@@ -231,10 +231,11 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     index.add(docs.where(F.col(key).isNotNull()), key)
     lost = written(index.drops().select(F.col("doc").alias("_doc"), F.col("keys").alias("_keys")), "lost-lines")
     marked = docs.drop("n_lines", "n_dropped").withColumn("_listed", possibly_in(F.col(key), lost.select("_doc")))
-    whole = marked.where("NOT _listed").withColumns({"_doc": F.lit(None).cast(lost.schema["_doc"].dataType), "_keys": F.lit(None).cast("array<binary>")})
-    both = whole.unionByName(marked.where("_listed").join(lost, F.col(key) == F.col("_doc"), "left"))
-    pruned = both.withColumn("_new", prune_lines(F.col("text"), F.col("_keys")))
-    return pruned.withColumns({c: F.col(f"_new.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_keys", "_new", "_listed")
+    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long")
+    whole = marked.where("NOT _listed").withColumns({"n_lines": n_lines, "n_dropped": F.lit(0).cast("long")}).drop("_listed")
+    pruned = marked.where("_listed").join(lost, F.col(key) == F.col("_doc"), "left").withColumn("_new", prune_lines(F.col("text"), F.col("_keys")))
+    pruned = pruned.withColumns({c: F.col(f"_new.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_keys", "_new", "_listed")
+    return whole.unionByName(pruned)
 
 
 def dedup_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:

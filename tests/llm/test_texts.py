@@ -110,7 +110,8 @@ def test_line_index_is_reversible(spark):
 def test_shared_lines_of_odd_documents(spark):
     docs = table(spark, [*odd_texts(), *[f"short\n{LICENSE}\nend"] * 4]).withColumn("n_lines", F.lit("clash"))
     rows = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(docs).collect()}
-    assert len(rows) == 13 and rows[0]["text"] is None and rows[0]["n_lines"] == 1
+    assert len(rows) == 13 and rows[0]["text"] is None
+    assert all(r["n_lines"] == len((t or "").split("\n")) for r, t in ((rows[d["doc_id"]], d["text"]) for d in docs.collect()))
     assert [rows[i]["text"] for i in (9, 12)] == ["short\nend", f"short\n{LICENSE}\nend"]
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
 
