@@ -57,7 +57,8 @@ def similarity(left: Column, right: Column) -> Column:
             parts = [overlaps(a[i:j], b[i:j]) for i, j in slices([(x or "") + (y or "") for x, y in zip(a, b)])]
             yield pd.Series(np.concatenate(parts) if parts else np.empty(0))
 
-    return compare(left, right)
+    # A filter on the result would otherwise compare the pairs it keeps a second time.
+    return compare.asNondeterministic()(left, right)
 
 
 def _ends(buckets: DataFrame, *key: str) -> DataFrame:
