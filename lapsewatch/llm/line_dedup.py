@@ -32,6 +32,8 @@ MIN_DOCUMENTS = 3
 SHARDS = 64
 # Filters are sent to every task up to this many bytes; past it the exact counts answer alone.
 FILTER_BYTES = 64 << 20
+# Keys with more than this fraction (one in so many) of all lines are joined without a shuffle.
+FREQUENT = 1_000
 _BLANK = " \t\n\v\f\r"
 
 
@@ -212,10 +214,14 @@ class LineIndex:
 
         Every shared key stays in the largest document that holds it.
         """
-        live = self.live_lines()
-        shared = written(self._reported(live).join(self.shared_keys().select("key"), "key").distinct(), "shared-lines")
-        last = shared.groupBy("key").agg(F.max("doc").alias("last"))
-        lost = shared.join(last, "key").where(F.col("doc") != F.col("last"))
+        lines = written(self._reported(self.live_lines()), "reported-lines")
+        last = lines.groupBy("key").agg(F.max("doc").alias("last"))
+        shared = written(self.shared_keys().join(last, "key"), "shared-keys")
+        # Fewer than FREQUENT keys can each hold so large a part of all lines, so they fit in every task.
+        frequent = F.col("n_docs") * FREQUENT > lines.count()
+        often = F.broadcast(shared.where(frequent))
+        seldom = lines.join(often.select("key"), "key", "left_anti").join(shared.where(~frequent), "key")
+        lost = lines.join(often, "key").unionByName(seldom).where(F.col("doc") != F.col("last"))
         return lost.groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
 
