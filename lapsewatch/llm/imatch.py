@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.store import documents
-from lapsewatch.llm.terms import document_frequencies, terms_of
+from lapsewatch.llm.terms import frequent_terms, terms_of
 
 # The band as shares of all documents that hold a term: idf from ln(1 / 0.25) to ln(1 / 0.001).
 MIN_SHARE, MAX_SHARE = 0.001, 0.25
@@ -35,7 +35,7 @@ _EMPTY = "0" * 8
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
     """Terms held by more than ``min_share`` and at most ``max_share`` of all rows."""
     n = docs.count()
-    return document_frequencies(docs).where((F.col("n_docs") > n * min_share) & (F.col("n_docs") <= n * max_share)).select("term")
+    return frequent_terms(docs, min_share).where(F.col("n_docs") <= n * max_share).select("term")
 
 
 def _codes(terms: list[str]) -> np.ndarray:

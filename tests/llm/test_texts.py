@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from lapsewatch.llm import imatch, language, line_dedup, lm_scoring, piece_codec, pieces, pitman_yor, token_counts
 from lapsewatch.llm.cuckoo import CuckooFilter, build
 from lapsewatch.llm.store import new_folder
+from lapsewatch.llm.terms import frequent_terms
 from tests.llm.rows import odd_texts, prose, table
 
 
@@ -53,6 +54,17 @@ def test_token_counts_and_ids_equal_the_library(spark, small_dir):
     assert all(r["round_trip"] for r in coded) and coded[0]["token_ids"] == []
 
 
+def test_frequent_terms_are_counted_exactly(spark):
+    # A term may crowd in a few partitions and be rare in the others.
+    texts = [f"All word{i % 7} w{i % 50} own{i} {'early' if i < 90 else ''}" for i in range(600)] + [None, "", "all all"]
+    held = Counter(t for x in texts for t in set((x or "").lower().split()))
+    for parts in (1, 9, 200):
+        docs = table(spark, texts).repartitionByRange(parts, "doc_id")
+        for share in (0.001, 0.02, 0.1451, 0.9):
+            found = {r["term"]: r["n_docs"] for r in frequent_terms(docs, share).collect()}
+            assert found == {t: n for t, n in held.items() if n > share * len(texts)}
+
+
 def test_fingerprints(spark):
     base = prose(5, 400)
     near = base.replace(base.split()[7], "changed", 1)
