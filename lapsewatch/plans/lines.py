@@ -9,7 +9,8 @@ from lapsewatch.functions.dates import parse_invoice_ts
 from lapsewatch.operators import cleaning, profile
 from lapsewatch.schema import RAW_LINE_COLUMNS
 from lapsewatch.session import table_path
-from lapsewatch.sources.tables import read_invoice_lines
+from lapsewatch.sources.exports import typed_export_lines
+from lapsewatch.sources.tables import read_invoice_lines, read_table
 
 # Typed, filtered lines as DuckDB SQL over the raw table ``invoice_lines``;
 # the starting point of every SQL check over lines.
@@ -152,6 +153,15 @@ def load_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_and_read(spark, typed_lines(spark, source_dir), table_path(spark, source_dir, "typed_lines"))
 
 
+def load_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the shop's CSV exports and write their typed line table.
+
+    Fails on text that does not fit its column. Rerunning replaces the table.
+    """
+    lines = typed_export_lines(read_table(spark, source_dir, "invoice_exports"))
+    return _write_and_read(spark, lines, table_path(spark, source_dir, "exported_lines"))
+
+
 def clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the clean line table read by the feature job and return it."""
     return _write_and_read(spark, clean_lines(spark, source_dir), table_path(spark, source_dir, "clean_lines"))
