@@ -119,3 +119,28 @@ def overlaps(left: list[str | None], right: list[str | None]) -> np.ndarray:
     shared = np.bincount(text_number(a[i]), weights=np.minimum(n[i], m[j]), minlength=size)
     total = np.bincount(text_number(a), weights=n, minlength=size) + np.bincount(text_number(b), weights=m, minlength=size)
     return shared / (total - shared)
+
+
+def all_overlaps(left: list[str | None], right: list[str | None], columns: int = 1 << 14) -> np.ndarray:
+    """Exact weighted Jaccard similarity of each text on the left with each on the right, 4,096 texts at most.
+
+    The n-th copy of a shingle counts as an item of its own, so shared items
+    are a product of two matrices of zeros and ones, taken in slices.
+    """
+    keys, weights = shingle_bags([*left, *right])
+    text = np.repeat(text_number(keys), weights)
+    copy = np.arange(len(text)) - np.repeat(np.cumsum(weights) - weights, weights)
+    _, item, times = np.unique(_mix(np.repeat(keys << np.uint64(_DOC_BITS), weights) + copy.astype(np.uint64)), return_inverse=True, return_counts=True)
+    total = np.bincount(text, minlength=len(left) + len(right))
+    common = times > 1
+    column, text = (np.cumsum(common) - 1)[item[common[item]]], text[common[item]]
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], text[order]
+    shared = np.zeros((len(left), len(right)))
+    n = int(common.sum())
+    for start in range(0, n, columns):
+        a, b = np.searchsorted(column, [start, start + columns])
+        has = np.zeros((len(total), min(columns, n - start)), np.float32)
+        has[text[a:b], column[a:b] - start] = 1
+        shared += has[: len(left)] @ has[len(left) :].T
+    return shared / (total[: len(left), None] + total[None, len(left) :] - shared)

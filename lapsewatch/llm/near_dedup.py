@@ -4,12 +4,15 @@ Documents whose five-word shingles overlap by 0.8 or more, counted with
 their repetitions, are linked, and linked documents form a class.
 
 Equal texts are one node from the start, so thousands of copies cost no more
-than one. Nodes that agree on a band of their signatures share a bucket. A
-bucket never lists its pairs: each member is compared with the bucket's first
-and last member in a fixed random order. Buckets of more than three members
-are split again by the next band, so that members unlike both ends still meet.
-Every comparison is exact, on whole texts, and only for nodes that are not
-connected already.
+than one. Nodes that agree on a band of their signatures share a bucket, and
+all members of a bucket that are not connected already are compared, exactly
+and on whole texts.
+
+A bucket never lists its pairs. Each member is first compared with the
+bucket's first and last member in a fixed random order, and with those of its
+part when buckets of more than three are split again by the next band. That
+connects most copies. Buckets whose members are still in several classes are
+then cut into blocks of texts, and every two blocks are compared as a whole.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.bag_minhash import band_keys, overlaps, shingle_bags, signatures, slices
+from lapsewatch.llm.bag_minhash import all_overlaps, band_keys, overlaps, shingle_bags, signatures, slices
 from lapsewatch.llm.links import components
 from lapsewatch.llm.membership import possibly_in
 from lapsewatch.llm.memory import release
@@ -30,6 +33,8 @@ from lapsewatch.llm.store import documents, written
 SIMILARITY = 0.8
 # A pair at the threshold misses all bands once in 5,000 times, one at 0.85 once in a million.
 BANDS, ROWS = 36, 7
+# Bytes of text in a block, and what a short text counts at least: a block has 256 texts at most.
+BLOCK_BYTES, LEAST_BYTES = 1 << 20, 1 << 12
 
 
 def bands_of(text: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
@@ -68,12 +73,16 @@ def _ends(buckets: DataFrame, *key: str) -> DataFrame:
     return buckets.join(ends, list(key))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """(a, b, bands) for the pairs to compare, a before b, from (node, bands)."""
+def buckets_of(signed: DataFrame) -> DataFrame:
+    """(band, node, next, first, last, n) for the nodes that share a band, from (node, bands)."""
     at = F.posexplode("bands").alias("at", "band")
     following = F.element_at("bands", F.col("at") % F.size("bands") + 1)
     rows = signed.select("node", "bands", at).withColumn("at", F.col("at") + 1).select("node", "band", following.alias("next"))
-    bucketed = written(_ends(rows, "band"), "buckets")
+    return written(_ends(rows, "band"), "buckets")
+
+
+def end_pairs(bucketed: DataFrame) -> DataFrame:
+    """(a, b, bands) for the pairs of a bucket's member and one of its ends, a before b."""
     crowded = _ends(bucketed.where("n > 3").select("node", "band", "next"), "band", "next")
     ends = F.explode(F.array("first", "last")).alias("end")
     met = bucketed.select("node", ends).unionByName(crowded.select("node", ends)).where("node != end")
@@ -87,6 +96,55 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return written(joined.select("a", "b", similarity(F.col("text_a"), F.col("text_b")).alias("similarity")).where(F.col("similarity") >= threshold), "verified")
 
 
+def _between_blocks(bucketed: DataFrame, labels: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
+    """Links (a, b) between labels whose nodes share a bucket and are similar; none if all buckets are of one label.
+
+    Buckets of up to three have no pair without an end.
+    """
+    labelled = bucketed.where("n > 3").select("band", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    members = written(labelled.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
+    if members.isEmpty():
+        return None
+    # Ordered by label, so that most blocks of a large class hold nothing else and need no comparison with each other.
+    before = Window.partitionBy("band").orderBy("label", "node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = texts.select("node", F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).cast("long").alias("size"))
+    dealt = written(members.join(sizes, "node").withColumn("block", F.floor((F.sum("size").over(before) - 1) / BLOCK_BYTES)).drop("size"), "blocks")
+    blocks = dealt.groupBy("band", "block").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    others = blocks.select("band", F.col("block").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    several = F.least("low", "other_low") != F.greatest("high", "other_high")
+    meetings = blocks.join(others, "band").where((F.col("block") <= F.col("other")) & several).select("band", F.col("block").alias("one"), "other")
+    present = meetings.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        left, right = block[block["block"] == block["one"]], block[block["block"] == block["other"]]
+        near = all_overlaps(left["text"].tolist(), right["text"].tolist()) >= threshold
+        a, b = left["label"].to_numpy()[:, None], right["label"].to_numpy()[None, :]
+        i, j = np.nonzero(near & (a != b))
+        return pd.DataFrame(_forest(a[i, 0], b[0, j]), columns=["a", "b"], dtype="int64")
+
+    met = dealt.join(present, ["band", "block"]).join(texts, "node").select("band", "one", "other", "block", "label", "text")
+    return written(met.groupBy("band", "one", "other").applyInPandas(compare, "a long, b long"), "block-links")
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the links that are needed to connect what all of them connect."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while x in above:
+            x = above[x]
+        return x
+
+    needed = []
+    for x, y in zip(a.tolist(), b.tolist()):
+        x, y = top(x), top(y)
+        if x != y:
+            above[y] = x
+            needed.append((x, y))
+    return needed
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id): the class of each document is its smallest id.
 
@@ -100,7 +158,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = SIM
     firsts = signed.groupBy("digest").agg(F.min("doc").alias("node"))
     copies = written(signed.select("doc", "digest").join(firsts, "digest").select("doc", "node"), "copies")
     nodes = copies.where("doc = node").select("node").distinct()
-    pairs = written(candidate_pairs(signed.select(F.col("doc").alias("node"), "bands").join(nodes, "node", "left_semi").dropDuplicates(["node"])), "pairs")
+    bucketed = buckets_of(signed.select(F.col("doc").alias("node"), "bands").join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    pairs = written(end_pairs(bucketed), "pairs")
 
     involved = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
     near = docs.where(possibly_in(F.col("doc"), involved)).withColumnRenamed("doc", "node")
@@ -114,6 +173,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = SIM
     rest = pairs.join(closest, ["a", "b"], "left_anti").join(la, "a", "left").join(lb, "b", "left").where(apart)
     all_links = links.select("a", "b").union(_verified(rest, texts, threshold).select("a", "b")).union(copies.where("doc != node").select("node", "doc"))
     labels = components(all_links)
+    more = _between_blocks(bucketed, labels, texts, threshold)
+    if more is not None:
+        labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
     return copies.select("doc").distinct().join(labels, F.col("doc") == F.col("node"), "left").select(F.col("doc").alias(key), F.coalesce("label", "doc").alias("class_id"))
 
 

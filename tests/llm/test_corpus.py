@@ -73,6 +73,24 @@ def test_near_duplicate_classes(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_all_overlaps_equal_those_of_pairs():
+    left, right = [prose(1), "a " * 50, None, prose(2)], [prose(1) + " more", "a " * 40, "", prose(3), "a b"]
+    found = bag_minhash.all_overlaps(left, right, 16)
+    for i, a in enumerate(left):
+        assert np.allclose(found[i], bag_minhash.overlaps([a] * len(right), right))
+
+
+def test_near_duplicates_within_a_family_of_one_template(spark):
+    # Made-up texts: two of the family overlap by 0.78, but numbers 2k and 2k + 1 have 15 more words in common and overlap by 0.82.
+    template = prose(7, 400)
+    texts = [f"{template} {' '.join(f'pair{i // 2}x{j}' for j in range(15))} {' '.join(f'own{i}x{j}' for j in range(42))}" for i in range(1200)]
+    assert min(bag_minhash.overlaps(texts[::2], texts[1::2])) > 0.81
+    assert max(bag_minhash.overlaps(texts[:-2], texts[2:])) < 0.8
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert [k for k in range(0, 1200, 2) if classes[k] != classes[k + 1]] == []
+    assert len(set(classes.values())) > 1
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 16))
