@@ -24,8 +24,10 @@ from lapsewatch.llm.store import documents
 
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
-# Texts whose n-grams lie this close to no language at all are not natural language.
-MIN_SCORE = 0.1
+# Texts that score less are in none of the languages. Labelled documents score 0.36 and more, random letters up to 0.27.
+MIN_SCORE = 0.28
+# Below this many characters chance decides too much: clean words and noise then score alike, and only the unlikeliest texts go.
+SHORT, MIN_SHORT_SCORE = 40, 0.1
 
 _EDGE = 32
 _LETTER = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
@@ -129,8 +131,10 @@ def keep_natural_language(docs: DataFrame, min_score: float = MIN_SCORE) -> Data
     """Documents in one of the labelled languages, columns unchanged.
 
     Drops those without letters and those whose letters resemble none of the
-    languages the table itself is labelled with.
+    languages the table itself is labelled with. Texts of under ``SHORT``
+    characters stay from ``MIN_SHORT_SCORE`` on.
     """
     found = identify(F.col("text"), learn_profiles(docs))
-    kept = docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.score") >= min_score))
+    least = F.when(F.length("text") < SHORT, min(min_score, MIN_SHORT_SCORE)).otherwise(min_score)
+    kept = docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.score") >= least))
     return kept.drop("_found")

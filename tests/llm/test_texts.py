@@ -1,8 +1,10 @@
 """Language, tokens, fingerprints, lines and scores of documents, against plain versions."""
 
+import base64
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -39,6 +41,23 @@ def test_language_of_odd_texts(spark):
     assert language.keep_natural_language(docs.withColumn("score", F.lit("kept"))).columns == [*docs.columns, "score"]
 
 
+def test_only_natural_language_of_the_table_is_kept(spark, data_root):
+    rng = random.Random(3)
+    # Made-up noise, and sentences in Finnish and Polish, which no document is labelled with.
+    strange = [
+        "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(600)),
+        base64.b64encode(rng.randbytes(600)).decode(),
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+    ]
+    clean = ["All human beings are born free and equal in dignity and rights. They are endowed with reason.", "the end", "la plage"]
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate([*clean, *strange])], docs.schema)
+    kept = language.keep_natural_language(docs.unionByName(added))
+    assert sorted(r["doc_id"] for r in kept.where("doc_id < 0").collect()) == [-3, -2, -1]
+    assert kept.where("doc_id >= 0").count() == docs.count()
+
+
 def test_token_counts_and_ids_equal_the_library(spark, small_dir):
     path = pieces.default_model()
     library = SentencePieceProcessor(model_file=path)
