@@ -166,6 +166,17 @@ def test_model_beats_word_frequencies_on_held_out_documents(spark, data_root):
     assert held.agg(F.sum("score") - F.sum("base_score")).first()[0] > 0
 
 
+def test_rare_letter_sequences_count_in_shorter_contexts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "MIN_GRAM_SHARE", 0.004)
+    words = [*prose(4, 400).split(), "λόγος", "λόγοι", "λέξη"]
+    vocabulary = spark.createDataFrame([(w.encode(), 1) for w in sorted(set(words))], "word binary, c long")
+    for _, _, letters in lm_scoring.train(vocabulary).samples:
+        assert int.from_bytes("  λ".encode(), "big") not in letters.levels[3][1]
+        assert int.from_bytes(" λ".encode(), "big") in letters.levels[2][1]
+        whole = letters.probability(np.arange(256) + (0x202020 << 8), 3)
+        assert whole.sum() == pytest.approx(1) and whole[0xCE] > 1 / 1000
+
+
 def test_letter_probabilities_add_up_to_one():
     grams, of = pitman_yor.spell([b"the", b"then", b"hen", b""])
     seen, counts = np.unique(grams, return_counts=True)
