@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from lapsewatch.schema import MODEL_ORDER
 
 THRESHOLD = 0.5
-# Fine score buckets used to split the exact ROC computation into tasks.
-EXACT_BUCKETS = 1 << 16
+# Bins that split the exact ROC computation into tasks.
+EXACT_BINS = 1000
 # Thresholds of the approximate ROC area.
-APPROX_BINS = 1000
+APPROX_THRESHOLDS = 1000
+# Thresholds are looked up by run first, so a score is compared with about 60 of a thousand.
+RUN = 32
 
 
 def predicted_class(prob: Column, threshold: float = THRESHOLD) -> Column:
@@ -91,47 +93,65 @@ def _auc_from_score_counts(per_score: DataFrame, by: list[str], neg_below: Colum
     return agg.select(*by, "n_pos", "n_neg", auc.alias("roc_auc"))
 
 
+def _quantiles(scores: DataFrame, by: list[str], labels: tuple[Column, ...], steps: int) -> DataFrame:
+    """Per group: ``steps`` quantiles of ``p`` among the rows of each label, from sketches of
+    bounded size, as sorted runs of ``RUN`` thresholds and the first of each run."""
+    points = [i / steps for i in range(steps)]
+    cuts = [F.coalesce(F.percentile_approx(F.when(label, F.col("p")), points, 10_000), F.array().cast("array<double>")) for label in labels]
+    cuts = scores.groupBy(*by).agg(F.array_sort(F.array_distinct(F.concat(*cuts))).alias("cuts"))
+    runs = F.transform(F.sequence(F.lit(0), F.ceil(F.size("cuts") / RUN).cast("int")), lambda i: F.slice("cuts", i * RUN + 1, RUN))
+    return cuts.select(*by, runs.alias("runs")).withColumn("firsts", F.transform(F.filter("runs", lambda r: F.size(r) > 0), lambda r: r[0]))
+
+
+def _binned(scores: DataFrame, by: list[str], cuts: DataFrame) -> DataFrame:
+    """Adds ``bin``, the number of thresholds below ``p``: found by run, then within the run."""
+    run = F.size(F.filter("firsts", lambda t: t < F.col("p")))
+    within = F.size(F.filter(F.get("runs", F.greatest(run - 1, F.lit(0))), lambda t: t < F.col("p")))
+    joined = scores.join(F.broadcast(cuts), by)
+    return joined.withColumn("bin", F.greatest(run - 1, F.lit(0)) * RUN + within).drop("runs", "firsts")
+
+
+def _label_counts() -> list[Column]:
+    return [F.count_if(F.col("churn") == 1).alias("pos"), F.count_if(F.col("churn") != 1).alias("neg")]
+
+
 def roc_auc(scores: DataFrame, by: list[str], prob_col: str = "probability") -> DataFrame:
     """Exact ROC area per group: share of (churned, retained) pairs ordered
     correctly by probability, ties counting one half; null with one label.
 
     Scores are first collapsed to distinct values with label counts (map-side
-    combined). The prefix counts of negatives are split in two: across fine
-    score buckets (a small table per group) and within a bucket (a window per
-    group and bucket), so no task has to sort a whole group.
+    combined). The prefix counts of negatives are split in two: across bins
+    between quantiles of the distinct values (a small table per group) and within
+    a bin (a window per group and bin), so no task has to sort a whole group,
+    however closely the scores lie together.
     """
-    s = scores.where(F.col(prob_col).isNotNull()).select(*by, F.col(prob_col).alias("p"), "churn")
-    per_score = s.groupBy(*by, "p").agg(
-        F.count_if(F.col("churn") == 1).alias("pos"),
-        F.count_if(F.col("churn") != 1).alias("neg"),
-    )
-    bucket = F.least(F.greatest(F.floor(F.col("p") * EXACT_BUCKETS), F.lit(-1)), F.lit(EXACT_BUCKETS)).cast("long")
-    per_score = per_score.withColumn("bucket", bucket)
-    per_bucket = per_score.groupBy(*by, "bucket").agg(F.sum("neg").alias("bucket_neg"))
-    earlier = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("neg_before_bucket", F.coalesce(F.sum("bucket_neg").over(earlier), F.lit(0)))
-    within = Window.partitionBy(*by, "bucket").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    per_score = per_score.withColumn("neg_before_in_bucket", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    joined = per_score.join(per_bucket.drop("bucket_neg"), [*by, "bucket"])
-    return _auc_from_score_counts(joined, by, F.col("neg_before_bucket") + F.col("neg_before_in_bucket"))
-
-
-def roc_auc_binned(scores: DataFrame, by: list[str], prob_col: str = "probability", bins: int = APPROX_BINS) -> DataFrame:
-    """Approximate ROC area from ``bins`` equal-width score thresholds.
-
-    One aggregate to at most ``bins`` rows per group, with no sort of the
-    scores: pairs in different bins are ordered by the bins, pairs in the
-    same bin count one half. Only groups with both labels are returned.
+    s = scores.where(F.col(prob_col).isNotNull()).select(*by, F.col(prob_col).cast("double").alias("p"), "churn")
+    per_score = s.groupBy(*by, "p").agg(*_label_counts())
+    per_score = _binned(per_score, by, _quantiles(per_score, by, (F.lit(True),), EXACT_BINS))
+    per_bin = per_score.groupBy(*by, "bin").agg(F.sum("neg").alias("bin_neg"))
+    earlier = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    per_bin = per_bin.withColumn("neg_before_bin", F.coalesce(F.sum("bin_neg").over(earlier), F.lit(0)))
+    within = Window.partitionBy(*by, "bin").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    per_score = per_score.withColumn("neg_before_in_bin", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    joined = per_score.join(per_bin.drop("bin_neg"), [*by, "bin"])
+    return _auc_from_score_counts(joined, by, F.col("neg_before_bin") + F.col("neg_before_in_bin"))
+
+
+def roc_auc_binned(scores: DataFrame, by: list[str], prob_col: str = "probability", thresholds: int = APPROX_THRESHOLDS) -> DataFrame:
+    """Approximate ROC area from at most ``thresholds`` score thresholds.
+
+    One aggregate to at most one row per threshold and group, with no sort of the
+    scores: pairs in different bins are ordered by the bins, pairs in the same bin
+    count one half. Half of the thresholds are quantiles of the churned rows'
+    scores and half of the retained rows', so a bin holds few of either, save those
+    that tie, and the error stays below 0.005 however the scores are spread. Only
+    groups with both labels are returned.
     """
-    s = scores.where(F.col(prob_col).isNotNull())
-    b = F.least(F.greatest(F.floor(F.col(prob_col) * bins), F.lit(0)), F.lit(bins - 1)).cast("long")
-    per_bin = s.groupBy(*by, b.alias("bin")).agg(
-        F.count_if(F.col("churn") == 1).alias("pos"),
-        F.count_if(F.col("churn") != 1).alias("neg"),
-    )
+    s = scores.where(F.col(prob_col).isNotNull()).select(*by, F.col(prob_col).cast("double").alias("p"), "churn")
+    cuts = _quantiles(s, by, (F.col("churn") == 1, F.col("churn") != 1), thresholds // 2)
+    per_bin = _binned(s, by, cuts).groupBy(*by, "bin").agg(*_label_counts())
     earlier = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    neg_below = F.coalesce(F.sum("neg").over(earlier), F.lit(0))
-    per_bin = per_bin.withColumn("_neg_below", neg_below)
+    per_bin = per_bin.withColumn("_neg_below", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
     out = _auc_from_score_counts(per_bin, by, F.col("_neg_below"))
     return out.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
 

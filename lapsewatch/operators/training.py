@@ -4,8 +4,8 @@ All fits read one prepared table (design vector, label, split, fold and
 weights) that the caller has written once, so every candidate of a grid
 search scans the same materialized data instead of recomputing features.
 Cross-validation uses the label-stratified ``fold`` column and exact
-ROC-AUC (``numBins=0``); all (candidate, fold) fits run as concurrent Spark
-jobs from one thread pool.
+ROC-AUC (``numBins=0``); forest fits run as concurrent Spark jobs from one
+thread pool. The boosted trees have a learner of their own, see ``boosting``.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -114,42 +113,35 @@ def forest_estimator(c: dict) -> RandomForestClassifier:
     )
 
 
-def boosted_estimator(c: dict) -> GBTClassifier:
-    """One gradient-boosted trees candidate (log loss)."""
-    return GBTClassifier(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        maxIter=c["rounds"],
-        maxDepth=c["max_depth"],
-        stepSize=c["learning_rate"],
-        subsamplingRate=c["subsample"],
-        lossType="logistic",
-        seed=SEED,
-    )
-
-
 def _forest_fits(candidates: list[dict]) -> list[list[int]]:
-    """Candidates that differ in depth alone, the deepest first."""
-    depth = {i: MAX_TREE_DEPTH if c["max_depth"] is None else c["max_depth"] for i, c in enumerate(candidates)}
+    """Candidates that differ in depth and number of trees alone, the deepest and largest first."""
+    depth = [MAX_TREE_DEPTH if c["max_depth"] is None else c["max_depth"] for c in candidates]
     groups: dict[tuple, list[int]] = {}
-    for i in sorted(depth, key=lambda i: -depth[i]):
-        groups.setdefault(tuple(v for k, v in candidates[i].items() if k != "max_depth"), []).append(i)
+    for i in sorted(range(len(candidates)), key=lambda i: (-depth[i], -candidates[i]["n_trees"])):
+        groups.setdefault(tuple(v for k, v in candidates[i].items() if k not in ("max_depth", "n_trees")), []).append(i)
     return list(groups.values())
 
 
-def _boosted_fits(candidates: list[dict]) -> list[list[int]]:
-    """Candidates that differ in rounds alone, the longest first."""
-    groups: dict[tuple, list[int]] = {}
-    for i in sorted(range(len(candidates)), key=lambda i: -candidates[i]["rounds"]):
-        groups.setdefault(tuple(v for k, v in candidates[i].items() if k != "rounds"), []).append(i)
-    return list(groups.values())
+def first_trees(model: RandomForestClassificationModel, n: int) -> RandomForestClassificationModel:
+    """The forest of the first ``n`` trees: trees are drawn independently, so it is one of that size."""
+    trees = model._java_obj.trees()
+    if n >= len(trees):
+        return model
+    gateway = SparkSession.active().sparkContext._gateway
+    few = gateway.new_array(gateway.jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel, n)
+    for i in range(n):
+        few[i] = trees[i]
+    java = gateway.jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(few, model.numFeatures, model.numClasses)
+    java.setFeaturesCol(FEATURES)
+    return RandomForestClassificationModel(java)
 
 
 def fit_forests(train: DataFrame, candidates: list[dict]) -> Iterator:
-    """A model for each candidate, given deepest first.
+    """A model for each candidate, given deepest first and, at a depth, largest first.
 
     Where no tree of a deeper fit passes a candidate's depth, the limit would
-    have changed nothing, and that fit is the candidate's model.
+    have changed nothing, and that fit serves the candidate too. Smaller forests
+    are the start of the largest.
     """
     model, reached = None, None
     for c in candidates:
@@ -157,67 +149,37 @@ def fit_forests(train: DataFrame, candidates: list[dict]) -> Iterator:
         if model is None or reached > limit:
             model = forest_estimator(c).fit(train)
             reached = max(tree.depth for tree in model.trees)
-        yield model
-
-
-def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it was after ``rounds`` rounds of boosting."""
-    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
-    if rounds >= len(trees):
-        return model
-    gateway = SparkSession.active().sparkContext._gateway
-    few = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
-    own = gateway.new_array(gateway.jvm.double, rounds)
-    for i in range(rounds):
-        few[i], own[i] = trees[i], weights[i]
-    java = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, few, own)
-    java.setFeaturesCol(FEATURES)
-    return GBTClassificationModel(java)
-
-
-def fit_boosted(train: DataFrame, candidates: list[dict]) -> Iterator:
-    """A model for each candidate, given longest first: shorter ones are the start of the longest."""
-    longest = boosted_estimator(candidates[0]).fit(train)
-    for c in candidates:
-        yield first_rounds(longest, c["rounds"])
-
-
-# How each kind of model groups candidates that share fits, fits such a group, and how long that takes.
-SEARCHES = {
-    "random_forest": (_forest_fits, fit_forests, lambda c: c["n_trees"], forest_estimator),
-    "boosted_trees": (_boosted_fits, fit_boosted, lambda c: c["rounds"] * c["max_depth"], boosted_estimator),
-}
+        yield first_trees(model, c["n_trees"])
 
 
-def cross_validate(kind: str, candidates: list[dict], train: DataFrame, finished: dict | None = None, keep=None, parallelism: int = 8):
-    """Mean held-out ROC-AUC over the ``fold`` column per candidate, and the
-    index of the best one; ties go to the earlier candidate.
+def cross_validate(candidates: list[dict], train: DataFrame, finished: dict | None = None, keep=None, parallelism: int = 8):
+    """Mean held-out ROC-AUC over the ``fold`` column per forest candidate, and
+    the index of the best one; ties go to the earlier candidate.
 
     All (group, fold) fits are independent Spark jobs submitted from one
-    thread pool, longest first. ``finished`` has the ROC-AUC of earlier fits by
+    thread pool. ``finished`` has the ROC-AUC of earlier fits by
     (candidate, fold), which are not repeated, and ``keep`` is called with
     those of each group as it ends, so a stopped search can go on.
     """
-    group_of, fit, cost, _ = SEARCHES[kind]
     finished = dict(finished or {})
     folds = sorted(r[0] for r in train.select("fold").distinct().collect())
     evaluator = _evaluator()
 
     def run(task: tuple[list[int], int]) -> dict:
         group, fold = task
-        models = fit(train.where(F.col("fold") != fold), [candidates[i] for i in group])
+        models = fit_forests(train.where(F.col("fold") != fold), [candidates[i] for i in group])
         held = train.where(F.col("fold") == fold)
-        scores, last = {}, None
+        scores, known = {}, {}
         for i, model in zip(group, models):
-            if last is None or model is not last[0]:
-                last = model, float(evaluator.evaluate(model.transform(held)))
-            scores[i, fold] = last[1]
+            trees = (model.trees[0].uid, model.getNumTrees)
+            if trees not in known:
+                known[trees] = float(evaluator.evaluate(model.transform(held)))
+            scores[i, fold] = known[trees]
         if keep is not None:
             keep(scores)
         return scores
 
-    tasks = [(g, k) for g in group_of(candidates) for k in folds if any((i, k) not in finished for i in g)]
-    tasks.sort(key=lambda t: -cost(candidates[t[0][0]]))
+    tasks = [(g, k) for g in _forest_fits(candidates) for k in folds if any((i, k) not in finished for i in g)]
     with ThreadPool(max(1, parallelism)) as pool:
         for scores in pool.imap_unordered(run, tasks):
             finished.update(scores)
