@@ -57,7 +57,8 @@ _AGGREGATES = {
     "frequency": lambda: F.count_distinct("invoice"),
     "monetary": lambda: _spend(F.sum(_line_micros())),
     "total_quantity": lambda: F.sum("quantity"),
-    "product_variety": lambda: F.count_distinct("stock_code"),
+    # A set, which the catalogue bounds: a second distinct count would make Spark repeat every line.
+    "product_variety": lambda: F.size(F.collect_set("stock_code")).cast("long"),
     "country": lambda: F.coalesce(F.mode("country", True), F.lit("Unknown")),
     "avg_basket_size": lambda: _spend(F.sum(_line_micros())) / F.count("total_price"),
     "avg_quantity_per_order": lambda: F.avg("quantity"),

@@ -14,11 +14,11 @@ import math
 from collections.abc import Iterator
 from multiprocessing.pool import ThreadPool
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -48,6 +48,8 @@ BOOSTED_GRID = {
     "learning_rate": [0.01, 0.1, 0.3],
     "subsample": [0.8, 0.9, 1.0],
 }
+# The same, without and with extra weight on churned customers.
+WEIGHTED_BOOSTED_GRID = {"weighted": [False, True], **BOOSTED_GRID}
 
 
 def grid_candidates(grid: dict) -> list[dict]:
@@ -122,34 +124,35 @@ def _forest_fits(candidates: list[dict]) -> list[list[int]]:
     return list(groups.values())
 
 
-def first_trees(model: RandomForestClassificationModel, n: int) -> RandomForestClassificationModel:
+def first_trees(forest: JavaObject, n: int) -> JavaObject:
     """The forest of the first ``n`` trees: trees are drawn independently, so it is one of that size."""
-    trees = model._java_obj.trees()
+    trees = forest.trees()
     if n >= len(trees):
-        return model
+        return forest
     gateway = SparkSession.active().sparkContext._gateway
     few = gateway.new_array(gateway.jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel, n)
     for i in range(n):
         few[i] = trees[i]
-    java = gateway.jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(few, model.numFeatures, model.numClasses)
-    java.setFeaturesCol(FEATURES)
-    return RandomForestClassificationModel(java)
+    smaller = gateway.jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(few, forest.numFeatures(), forest.numClasses())
+    smaller.setFeaturesCol(FEATURES)
+    return smaller
 
 
-def fit_forests(train: DataFrame, candidates: list[dict]) -> Iterator:
-    """A model for each candidate, given deepest first and, at a depth, largest first.
+def fit_forests(train: DataFrame, candidates: list[dict]) -> Iterator[JavaObject]:
+    """A forest for each candidate, given deepest first and, at a depth, largest first.
 
     Where no tree of a deeper fit passes a candidate's depth, the limit would
     have changed nothing, and that fit serves the candidate too. Smaller forests
-    are the start of the largest.
+    are the start of the largest. Forests stay in the JVM: PySpark's own model
+    object reads every tree when it is made, which takes longer than a small fit.
     """
-    model, reached = None, None
+    forest, reached = None, None
     for c in candidates:
         limit = MAX_TREE_DEPTH if c["max_depth"] is None else c["max_depth"]
-        if model is None or reached > limit:
-            model = forest_estimator(c).fit(train)
-            reached = max(tree.depth for tree in model.trees)
-        yield first_trees(model, c["n_trees"])
+        if forest is None or reached > limit:
+            forest = forest_estimator(c)._fit_java(train)
+            reached = max(tree.depth() for tree in forest.trees())
+        yield first_trees(forest, c["n_trees"])
 
 
 def cross_validate(candidates: list[dict], train: DataFrame, finished: dict | None = None, keep=None, parallelism: int = 8):
@@ -170,10 +173,10 @@ def cross_validate(candidates: list[dict], train: DataFrame, finished: dict | No
         models = fit_forests(train.where(F.col("fold") != fold), [candidates[i] for i in group])
         held = train.where(F.col("fold") == fold)
         scores, known = {}, {}
-        for i, model in zip(group, models):
-            trees = (model.trees[0].uid, model.getNumTrees)
+        for i, forest in zip(group, models):
+            trees = (forest.trees()[0].uid(), forest.getNumTrees())
             if trees not in known:
-                known[trees] = float(evaluator.evaluate(model.transform(held)))
+                known[trees] = float(evaluator.evaluate(DataFrame(forest.transform(held._jdf), held.sparkSession)))
             scores[i, fold] = known[trees]
         if keep is not None:
             keep(scores)

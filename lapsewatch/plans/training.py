@@ -13,15 +13,15 @@ import hashlib
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import evaluate, prepare, sampling, training
-from lapsewatch.operators import store
+from lapsewatch.operators import boosting, evaluate, prepare, sampling, store, training
 from lapsewatch.plans.customers import settled_feature_table, write_feature_table
 from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER
-from lapsewatch.session import scratch_path, table_path
+from lapsewatch.session import scratch_path, shared_dir, table_path
 
 PREPARED_COLUMNS = ["customer_id", "split", LABEL, "fold", "weight", training.UNIT_WEIGHT, training.FEATURES]
 
@@ -62,14 +62,15 @@ def fit_logistic(prepared: DataFrame):
 
 
 def _digest(train: DataFrame) -> str:
-    """A fingerprint of the training rows, whatever their order."""
-    row = F.xxhash64("customer_id", "fold", "weight", LABEL, vector_to_array(F.col(training.FEATURES)))
+    """A fingerprint of the training rows, whatever their order and the last bits of their scaling."""
+    inputs = F.transform(vector_to_array(F.col(training.FEATURES)), lambda x: F.round(x, 9))
+    row = F.xxhash64("customer_id", "fold", LABEL, inputs)
     found = train.select(row.alias("h")).agg(F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
     return hashlib.sha1(repr(tuple(found)).encode()).hexdigest()[:16]
 
 
-def _search(spark: SparkSession, source_dir: str, prepared: DataFrame, kind: str, grid: dict):
-    """Grid search: the best candidate refitted on all training rows, the
+def fit_forest(spark: SparkSession, source_dir: str, prepared: DataFrame, grid: dict = training.FOREST_GRID):
+    """Forest search: the best candidate refitted on all training rows, the
     candidates, their mean ROC-AUC and the best one's index.
 
     The ROC-AUC of each finished fit is kept under a fingerprint of the
@@ -78,7 +79,7 @@ def _search(spark: SparkSession, source_dir: str, prepared: DataFrame, kind: str
     start a new one.
     """
     train = _train_rows(prepared)
-    folder = table_path(spark, source_dir, f"search/{kind}/{_digest(train)}")
+    folder = table_path(spark, source_dir, f"search/random_forest/{_digest(train)}")
     candidates = training.grid_candidates(grid)
     schema = "candidate string, fold int, auc double"
     done = {}
@@ -91,16 +92,30 @@ def _search(spark: SparkSession, source_dir: str, prepared: DataFrame, kind: str
         spark.createDataFrame(rows, schema).coalesce(1).write.json(f"{folder}/{uuid.uuid4().hex}")
 
     finished = {(i, fold): auc for i, c in enumerate(candidates) for (name, fold), auc in done.items() if name == repr(c)}
-    metrics, best = training.cross_validate(kind, candidates, train, finished, keep)
-    return training.SEARCHES[kind][-1](candidates[best]).fit(train), candidates, metrics, best
-
-
-def fit_forest(spark: SparkSession, source_dir: str, prepared: DataFrame, grid: dict = training.FOREST_GRID):
-    return _search(spark, source_dir, prepared, "random_forest", grid)
+    metrics, best = training.cross_validate(candidates, train, finished, keep)
+    return training.forest_estimator(candidates[best]).fit(train), candidates, metrics, best
 
 
 def fit_boosted(spark: SparkSession, source_dir: str, prepared: DataFrame, grid: dict = training.BOOSTED_GRID):
-    return _search(spark, source_dir, prepared, "boosted_trees", grid)
+    """Boosted-trees search: as ``fit_forest``, but all candidates and folds are grown together.
+
+    The finished search is kept with its model under a fingerprint of the
+    training rows and the grid, so jobs that need it again read it.
+    """
+    train = _train_rows(prepared)
+    candidates = training.grid_candidates(grid)
+    name = hashlib.sha1(repr(candidates).encode()).hexdigest()[:8]
+    folder = table_path(spark, source_dir, f"search/boosted_trees/{_digest(train)}-{name}")
+    if not store.path_exists(spark, f"{folder}/report/_SUCCESS"):
+        shared_dir(spark)
+        weight = sampling.positive_class_weight(train).first()["weight"] or 1.0
+        metrics, best, model = boosting.search(train, candidates, training.FEATURES, weight)
+        model.write().overwrite().save(f"{folder}/model")
+        rows = [(i, metric, i == best) for i, metric in enumerate(metrics)]
+        spark.createDataFrame(rows, "candidate int, auc double, is_best boolean").coalesce(1).write.mode("overwrite").parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report").orderBy("candidate").collect()
+    best = next(r["candidate"] for r in report if r["is_best"])
+    return GBTClassificationModel.load(f"{folder}/model"), candidates, [r["auc"] for r in report], best
 
 
 def fit_mlp(prepared: DataFrame, prep: PipelineModel):
@@ -131,27 +146,34 @@ def train_mlp(spark, source_dir):
 
 
 def _grid_report(spark: SparkSession, candidates: list[dict], metrics: list[float], best: int, schema: str) -> DataFrame:
-    rows = [(*c.values(), float(m), i == best) for i, (c, m) in enumerate(zip(candidates, metrics))]
+    """One row per candidate; ``schema`` names its parameters."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    rows = [(*[c[name] for name in names], float(m), i == best) for i, (c, m) in enumerate(zip(candidates, metrics))]
     # The grid is at most a few dozen candidates: its report is built on the driver.
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, f"{schema}, mean_auc double, is_best boolean")
 
 
-def grid_search_forest(spark, source_dir):
+def grid_search_forest(spark, source_dir, grid: dict = training.FOREST_GRID):
     prepared, _ = prepared_table(spark, source_dir)
-    _, candidates, metrics, best = fit_forest(spark, source_dir, prepared)
-    return _grid_report(
-        spark, candidates, metrics, best,
-        "n_trees int, max_depth int, min_split int, class_weight string, mean_auc double, is_best boolean",
-    )
+    _, candidates, metrics, best = fit_forest(spark, source_dir, prepared, grid)
+    return _grid_report(spark, candidates, metrics, best, "n_trees int, max_depth int, min_split int, class_weight string")
 
 
-def grid_search_boosted(spark, source_dir):
+def grid_search_boosted(spark, source_dir, grid: dict = training.BOOSTED_GRID):
     prepared, _ = prepared_table(spark, source_dir)
-    _, candidates, metrics, best = fit_boosted(spark, source_dir, prepared)
-    return _grid_report(
-        spark, candidates, metrics, best,
-        "rounds int, max_depth int, learning_rate double, subsample double, mean_auc double, is_best boolean",
-    )
+    _, candidates, metrics, best = fit_boosted(spark, source_dir, prepared, grid)
+    return _grid_report(spark, candidates, metrics, best, "rounds int, max_depth int, learning_rate double, subsample double")
+
+
+def grid_search_boosted_weighted(spark, source_dir, grid: dict = training.WEIGHTED_BOOSTED_GRID):
+    """The boosted-trees search with and without extra weight on churned customers.
+
+    A weighted candidate counts each churned row as many times as there are
+    retained rows for a churned one. Weights play no part in measuring.
+    """
+    prepared, _ = prepared_table(spark, source_dir)
+    _, candidates, metrics, best = fit_boosted(spark, source_dir, prepared, grid)
+    return _grid_report(spark, candidates, metrics, best, "rounds int, max_depth int, learning_rate double, subsample double, weighted boolean")
 
 
 MODEL_TYPES = {

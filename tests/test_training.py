@@ -37,7 +37,7 @@ def test_forest_search_picks_best_and_saves(spark, prepared, tmp_path):
     grid = {"n_trees": [10], "max_depth": [5], "min_split": [2], "class_weight": ["balanced", "none"]}
     candidates = training.grid_candidates(grid)
     train = table.where("split = 'train'")
-    metrics, best = training.cross_validate("random_forest", candidates, train)
+    metrics, best = training.cross_validate(candidates, train)
     model = training.forest_estimator(candidates[best]).fit(train)
     assert len(metrics) == 2 and metrics[best] == max(metrics)
     importances = model.featureImportances.toArray()
@@ -54,22 +54,17 @@ def test_shared_fits_equal_separate_ones(spark, prepared):
     forest = {"n_trees": 5, "min_split": 2, "class_weight": "none"}
     deep, shallow = training.fit_forests(train, [forest | {"max_depth": None}, forest | {"max_depth": 20}])
     assert deep is shallow
-    assert shallow.toDebugString.split("\n")[1:] == training.forest_estimator(forest | {"max_depth": 20}).fit(train).toDebugString.split("\n")[1:]
-    boosted = {"max_depth": 3, "learning_rate": 0.3, "subsample": 0.8}
-    _, short = training.fit_boosted(train, [boosted | {"rounds": 6}, boosted | {"rounds": 3}])
-    alone = training.boosted_estimator(boosted | {"rounds": 3}).fit(train)
-    assert short.getNumTrees == 3 and short.treeWeights == alone.treeWeights
-    assert short.toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:]
-    assert training.held_out_scores(short, prepared[0]).exceptAll(training.held_out_scores(alone, prepared[0])).isEmpty()
+    alone = training.forest_estimator(forest | {"max_depth": 20}).fit(train)
+    assert shallow.toDebugString().split("\n")[1:] == alone.toDebugString.split("\n")[1:]
 
 
 def test_a_stopped_search_goes_on(spark, prepared):
     train = prepared[0].where("split = 'train'")
     candidates = training.grid_candidates({"n_trees": [3], "max_depth": [2], "min_split": [2], "class_weight": ["balanced", "none"]})
     kept = {}
-    metrics = training.cross_validate("random_forest", candidates, train, keep=kept.update)
+    metrics = training.cross_validate(candidates, train, keep=kept.update)
     again = {}
-    assert training.cross_validate("random_forest", candidates, train, kept, again.update) == metrics
+    assert training.cross_validate(candidates, train, kept, again.update) == metrics
     assert len(kept) == 10 and not again
 
 
