@@ -42,12 +42,14 @@ def _ts() -> Column:
     return F.col(TS)
 
 
-def _line_micros() -> Column:
+def line_micros() -> Column:
+    """A line's total in whole micro-pounds."""
     # A decimal sum cannot overflow, however much one account buys.
     return F.round(F.col("total_price") * F.lit(float(MICROS))).cast("decimal(28,0)")
 
 
-def _spend(micros_sum: Column) -> Column:
+def spend(micros_sum: Column) -> Column:
+    """Pounds from summed micro-pounds."""
     return micros_sum.cast("double") / F.lit(float(MICROS))
 
 
@@ -55,12 +57,12 @@ def _spend(micros_sum: Column) -> Column:
 _AGGREGATES = {
     "n_lines": lambda: F.count(F.lit(1)),
     "frequency": lambda: F.count_distinct("invoice"),
-    "monetary": lambda: _spend(F.sum(_line_micros())),
+    "monetary": lambda: spend(F.sum(line_micros())),
     "total_quantity": lambda: F.sum("quantity"),
     # A set, which the catalogue bounds: a second distinct count would make Spark repeat every line.
     "product_variety": lambda: F.size(F.collect_set("stock_code")).cast("long"),
     "country": lambda: F.coalesce(F.mode("country", True), F.lit("Unknown")),
-    "avg_basket_size": lambda: _spend(F.sum(_line_micros())) / F.count("total_price"),
+    "avg_basket_size": lambda: spend(F.sum(line_micros())) / F.count("total_price"),
     "avg_quantity_per_order": lambda: F.avg("quantity"),
     "first_ts": lambda: F.min(_ts()),
     "last_ts": lambda: F.max(_ts()),
@@ -142,7 +144,8 @@ def _gap_moments(times: Column) -> Column:
     )
 
 
-def _gap_mean(n_lines: Column) -> Column:
+def gap_mean(n_lines: Column) -> Column:
+    """Mean of the gaps, from ``gap_sum`` and ``n_gaps``."""
     n = F.col("n_gaps")
     return (
         F.when(n_lines == 1, F.lit(0.0))
@@ -151,7 +154,7 @@ def _gap_mean(n_lines: Column) -> Column:
     )
 
 
-def _gap_stddev(n_lines: Column) -> Column:
+def gap_stddev(n_lines: Column) -> Column:
     """Sample standard deviation of the gaps from exact integer moments."""
     n = F.col("n_gaps").cast("decimal(38,0)")
     s1 = F.col("gap_sum").cast("decimal(38,0)")
@@ -214,8 +217,8 @@ def per_customer(
         "recency": lambda: whole_days(F.col("last_ts"), F.col("_as_of")),
         "customer_tenure": lambda: whole_days(F.col("first_ts"), F.col("_as_of")),
         "churn": lambda: churn_flag(whole_days(F.col("last_ts"), F.col("_as_of")), churn_days),
-        "purchase_regularity": lambda: _gap_stddev(F.col("n_lines")),
-        "avg_days_between_orders": lambda: _gap_mean(F.col("n_lines")),
+        "purchase_regularity": lambda: gap_stddev(F.col("n_lines")),
+        "avg_days_between_orders": lambda: gap_mean(F.col("n_lines")),
     }
     cols = [F.col("customer_id")]
     for name in names:
@@ -277,7 +280,7 @@ def cutoff_churn_labels(clean: DataFrame, cutoff, horizon_days: int = CHURN_DAYS
         F.count_if(before).alias("_n_before"),
         F.max(F.when(before, ts)).alias("_last_before"),
         F.count_distinct(F.when(before, F.col("invoice"))).alias("frequency"),
-        _spend(F.sum(F.when(before, _line_micros()))).alias("monetary"),
+        spend(F.sum(F.when(before, line_micros()))).alias("monetary"),
         F.max(after.cast("long")).alias("_bought_after"),
     )
     return agg.where(F.col("_n_before") > 0).select(

@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Number and size of the files below ``path``, which change when files land."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
+    return f"{found.getFileCount()} files, {found.getLength()} bytes"
+
+
 def model_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/pipeline")
 
@@ -84,8 +91,6 @@ def run_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_run_records(spark: SparkSession, path: str, latest_only: bool = True) -> DataFrame:
     """Run records appended by ``append_run_record``, flattened; by default only the latest."""
-    from pyspark.sql import Window
-
     from lapsewatch.sources.runs import RUN_BODY_SCHEMA
 
     raw = run_table(spark, path)
@@ -103,6 +108,5 @@ def read_run_records(spark: SparkSession, path: str, latest_only: bool = True) -
         F.col("b.dataset_info.analysis_date").alias("analysis_date"),
     )
     if latest_only:
-        order = Window.orderBy(F.col("written_at").desc(), F.col("training_date").desc())
-        flat = flat.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
+        flat = flat.orderBy(F.col("written_at").desc(), F.col("training_date").desc()).limit(1)
     return flat.drop("written_at")

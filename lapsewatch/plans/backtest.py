@@ -7,21 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import evaluate, features, prepare, sampling, training
-from lapsewatch.plans.lines import clean_lines
+from lapsewatch.operators import evaluate, prepare, sampling, training
+from lapsewatch.plans.history import customers_at
 from lapsewatch.schema import CHURN_DAYS, LABEL
 from lapsewatch.session import scratch_path
 
 MONTHS = [dt.datetime(2022, m, 1) for m in range(1, 13)]
 
 
-def customers_at(clean: DataFrame, cutoff: dt.datetime, horizon_days: int = CHURN_DAYS) -> DataFrame:
-    """Features from purchases before ``cutoff``, labels from the ``horizon_days`` after it."""
-    known = features.customer_features(clean.where(F.col("invoice_ts") < F.lit(cutoff).cast("timestamp_ntz")), as_of=cutoff)
-    labels = features.cutoff_churn_labels(clean, cutoff, horizon_days).select("customer_id", LABEL)
-    return known.drop(LABEL).join(labels, "customer_id")
-
-
 def backtest_monthly_retraining(spark: SparkSession, source_dir: str, months: list[dt.datetime] = MONTHS) -> DataFrame:
     """One row per month: a logistic regression fitted on what was known by then, tested on the customers of the day.
 
@@ -29,16 +22,13 @@ def backtest_monthly_retraining(spark: SparkSession, source_dir: str, months: li
     labels are complete when it starts. A month whose training customers are
     all churned or all retained has no model, and null metrics.
     """
-    path = scratch_path(spark, source_dir, "clean_lines")
-    clean_lines(spark, source_dir).write.parquet(path)
-    clean = spark.read.parquet(path)
+    before = dt.timedelta(days=CHURN_DAYS)
+    customers = customers_at(spark, source_dir, [date for month in months for date in (month - before, month)])
     folder, sizes = scratch_path(spark, source_dir, "backtest"), []
     for month in months:
         name = f"{month:%Y-%m}"
-        customers_at(clean, month - dt.timedelta(days=CHURN_DAYS)).write.parquet(f"{folder}/train/{name}")
-        train = spark.read.parquet(f"{folder}/train/{name}")
+        train, scored = (customers.where(F.col("as_of") == F.lit(date).cast("timestamp_ntz")) for date in (month - before, month))
         n_train, n_labels = train.agg(F.count("*"), F.count_distinct(LABEL)).first()
-        scored = customers_at(clean, month)
         if n_labels == 2:
             prep = prepare.fit_preparation(train)
             rows = prep.transform(sampling.balanced_weights(train))

@@ -6,7 +6,7 @@ there is none), the way a team explores the output of the feature job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import explore, features
@@ -137,12 +137,13 @@ def churn_correlations(spark, source_dir):
     return explore.churn_correlations(feature_table(spark, source_dir), NUMERIC_TABLE_COLUMNS)
 
 
+def customer_facts(customers: DataFrame, analysis_date: Column) -> DataFrame:
+    """One row: number of customers, churn rate and the given date."""
+    return customers.agg(F.count(F.lit(1)).alias("n_customers"), F.avg("churn").alias("churn_rate")).withColumn("analysis_date", analysis_date)
+
+
 def dataset_info(spark, source_dir):
     """Customers, churn rate and analysis date recorded with a trained model."""
-    clean = clean_lines(spark, source_dir)
-    cf = features.customer_features(clean)
-    stats = cf.agg(F.count(F.lit(1)).alias("n_customers"), F.avg("churn").alias("churn_rate"))
-    when = features.analysis_date(clean).select(
-        F.date_format("analysis_ts", "yyyy-MM-dd'T'HH:mm:ss").alias("analysis_date")
-    )
-    return stats.crossJoin(F.broadcast(when))
+    undated = features.per_customer(clean_lines(spark, source_dir), ["recency", "churn", "first_ts", "last_ts"])
+    when = F.date_format(F.max("last_ts") + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd'T'HH:mm:ss")
+    return undated.agg(F.count(F.lit(1)).alias("n_customers"), F.avg("churn").alias("churn_rate"), when.alias("analysis_date"))

@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import boosting, evaluate, prepare, sampling, store, training
-from lapsewatch.plans.customers import settled_feature_table, write_feature_table
+from lapsewatch.plans.customers import CUTOFF, settled_feature_table, write_feature_table
+from lapsewatch.plans.exploration import customer_facts, dataset_info
+from lapsewatch.plans.history import customers_at
 from lapsewatch.schema import LABEL, MODEL_FEATURES, MODEL_ORDER
 from lapsewatch.session import scratch_path, shared_dir, table_path
+from lapsewatch.sources.tables import table_location
 
 PREPARED_COLUMNS = ["customer_id", "split", LABEL, "fold", "weight", training.UNIT_WEIGHT, training.FEATURES]
 
@@ -189,14 +192,20 @@ def run_training(
     source_dir: str,
     forest_grid: dict = training.FOREST_GRID,
     boosted_grid: dict = training.BOOSTED_GRID,
+    customers: DataFrame | None = None,
+    analysis_date: str | None = None,
+    folder: str = "",
 ) -> dict:
     """The whole training job. Returns the leaderboard DataFrame, the selected
     model name, its full pipeline and the run record.
 
     Starts by writing the customer feature table of the input, as the
-    feature job does; the modelling table is derived from it.
+    feature job does, unless ``customers`` gives one of a certain
+    ``analysis_date``. Everything the job saves goes to ``folder`` in the
+    workspace of the input.
     """
-    prepared, prep = prepared_table(spark, source_dir, write_feature_table(spark, source_dir))
+    state = store.folder_state(spark, table_location(source_dir, "invoice_lines"))
+    prepared, prep = prepared_table(spark, source_dir, customers if customers is not None else write_feature_table(spark, source_dir))
     fitted = {
         "logistic_regression": fit_logistic(prepared),
         "random_forest": fit_forest(spark, source_dir, prepared, forest_grid)[0],
@@ -208,7 +217,7 @@ def run_training(
         s = training.held_out_scores(fitted[name], prepared).withColumn("model_name", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     scored = scored.withColumnRenamed("churn_probability", "probability")
-    path = table_path(spark, source_dir, "training_scores")
+    path = table_path(spark, source_dir, f"{folder}training_scores")
     scored.write.mode("overwrite").parquet(path)
     scored = spark.read.parquet(path)
 
@@ -223,21 +232,21 @@ def run_training(
     board = board.withColumn("selected", F.col("model_name") == F.lit(selected)).select(
         "model_name", "split", "accuracy", "precision", "recall", "f1", "roc_auc", "selected"
     )
-    board_path = table_path(spark, source_dir, "training_board")
+    board_path = table_path(spark, source_dir, f"{folder}training_board")
     board.write.mode("overwrite").parquet(board_path)
     board = spark.read.parquet(board_path)
 
     model = training.full_model(prep, fitted[selected])
-    store.save_model(spark, model, table_path(spark, source_dir, "model"), MODEL_FEATURES)
-    record = run_record(spark, source_dir, selected, board)
-    store.append_run_record(record, table_path(spark, source_dir, "runs"))
+    store.save_model(spark, model, table_path(spark, source_dir, f"{folder}model"), MODEL_FEATURES)
+    facts = dataset_info(spark, source_dir) if customers is None else customer_facts(customers, F.lit(analysis_date))
+    record = run_record(selected, board, facts)
+    store.append_run_record(record, table_path(spark, source_dir, f"{folder}runs"))
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").text(table_path(spark, source_dir, f"{folder}trained_on"))
     return {"board": board, "selected": selected, "model": model, "record": record}
 
 
-def run_record(spark: SparkSession, source_dir: str, selected: str, board: DataFrame) -> DataFrame:
+def run_record(selected: str, board: DataFrame, facts: DataFrame) -> DataFrame:
     """One run record: model, time, features, target, test metrics, dataset facts."""
-    from lapsewatch.plans.exploration import dataset_info
-
     metrics = board.where((F.col("split") == "test") & F.col("selected")).select(
         "accuracy", "precision", "recall", "f1", "roc_auc"
     )
@@ -249,26 +258,32 @@ def run_record(spark: SparkSession, source_dir: str, selected: str, board: DataF
         F.array(*[F.lit(c) for c in MODEL_FEATURES]).alias("features_used"),
         F.lit(LABEL).alias("target"),
     )
-    facts = dataset_info(spark, source_dir)
     return metrics.crossJoin(F.broadcast(facts)).select(
         head.alias("h"), "accuracy", "precision", "recall", "f1", "roc_auc", "n_customers", "churn_rate", "analysis_date"
     ).select("h.*", "accuracy", "precision", "recall", "f1", "roc_auc", "n_customers", "churn_rate", "analysis_date")
 
 
+def train_on_present_lines(spark: SparkSession, source_dir: str) -> None:
+    """Train unless the last training read the invoice lines as they are now."""
+    path = table_path(spark, source_dir, "trained_on")
+    state = store.folder_state(spark, table_location(source_dir, "invoice_lines"))
+    if not store.path_exists(spark, path) or spark.read.text(path).first()[0] != state:
+        run_training(spark, source_dir)
+
+
 def latest_run_record(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The most recent record in this input's run table, training first if there is none."""
-    path = table_path(spark, source_dir, "runs")
-    if not store.path_exists(spark, path):
-        return run_training(spark, source_dir)["record"]
-    return store.read_run_records(spark, path)
+    """The record of the last training on the present lines, training first if there was none."""
+    train_on_present_lines(spark, source_dir)
+    return store.read_run_records(spark, table_path(spark, source_dir, "runs"))
 
 
 def selected_model_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The selected model's true against predicted churn counts on the test customers.
 
-    Reads the scores and the choice that the training job wrote.
+    Reads the scores and the choice that the training job wrote, after training
+    again if lines have landed since.
     """
-    trained_model(spark, source_dir)
+    train_on_present_lines(spark, source_dir)
     selected = spark.read.parquet(table_path(spark, source_dir, "training_board")).where("selected").select("model_name").distinct()
     scores = spark.read.parquet(table_path(spark, source_dir, "training_scores")).where(F.col("split") == "test")
     return evaluate.confusion_matrix(scores.join(F.broadcast(selected), "model_name"), ["model_name"])
@@ -278,6 +293,30 @@ def train_churn_model(spark, source_dir):
     return run_training(spark, source_dir)["board"]
 
 
+def train_leak_free_model(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: str = CUTOFF,
+    forest_grid: dict = training.FOREST_GRID,
+    boosted_grid: dict = training.BOOSTED_GRID,
+) -> DataFrame:
+    """The training job on labels that the inputs cannot give away.
+
+    Customers are taken as they stood at ``cutoff``; churn means no purchase in the
+    ``CHURN_DAYS`` from then on. Model, feature table and run records are kept apart
+    from those of ``train_churn_model``.
+    """
+    at = _dt.datetime.fromisoformat(cutoff)
+    path = table_path(spark, source_dir, "leak_free/customer_features")
+    customers_at(spark, source_dir, [at]).drop("as_of").write.mode("overwrite").parquet(path)
+    out = run_training(spark, source_dir, forest_grid, boosted_grid, spark.read.parquet(path), at.isoformat(), "leak_free/")
+    scores = spark.read.parquet(table_path(spark, source_dir, "leak_free/training_scores"))
+    sizes = scores.groupBy("model_name", "split").agg(F.count("*").alias("n"))
+    return out["board"].join(sizes, ["model_name", "split"]).select(
+        "model_name", "split", "n", "accuracy", "precision", "recall", "f1", "roc_auc", "selected"
+    )
+
+
 def trained_model(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, list[str]]:
     """The saved model of this data folder, training it first when none is saved."""
     path = table_path(spark, source_dir, "model")

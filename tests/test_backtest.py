@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lapsewatch.plans.backtest import customers_at
+from lapsewatch.operators import history
 
 SCHEMA = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz,"
@@ -18,9 +18,10 @@ def line(customer, day):
 def test_later_lines_change_labels_only(spark):
     past = [line(1, -200), line(1, -10), line(2, -95), line(3, -1)]
     later = [line(2, 0), line(3, 90), line(4, 5)]  # the horizon ends before day 90; customer 4 is not known yet
-    rows = [
-        {r["customer_id"]: r.asDict() for r in customers_at(spark.createDataFrame(x, SCHEMA), CUTOFF).collect()} for x in (past, past + later)
-    ]
+    rows = []
+    for lines in (past, past + later):
+        seen = history.visits(spark.createDataFrame(lines, SCHEMA), [CUTOFF])
+        rows.append({r["customer_id"]: r.asDict() for r in history.features_at(history.stretches(seen), [CUTOFF]).collect()})
     assert {k: r.pop("churn") for k, r in rows[0].items()} == {1: 1, 2: 1, 3: 1}
     assert {k: r.pop("churn") for k, r in rows[1].items()} == {1: 1, 2: 0, 3: 1}
     assert rows[0] == rows[1] and rows[0][1]["recency"] == 10 and rows[0][1]["frequency"] == 2
