@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
@@ -206,12 +207,15 @@ def run_training(
     """
     state = store.folder_state(spark, table_location(source_dir, "invoice_lines"))
     prepared, prep = prepared_table(spark, source_dir, customers if customers is not None else write_feature_table(spark, source_dir))
-    fitted = {
-        "logistic_regression": fit_logistic(prepared),
-        "random_forest": fit_forest(spark, source_dir, prepared, forest_grid)[0],
-        "boosted_trees": fit_boosted(spark, source_dir, prepared, boosted_grid)[0],
-        "mlp": fit_mlp(prepared, prep),
+    fits = {
+        "logistic_regression": lambda: fit_logistic(prepared),
+        "random_forest": lambda: fit_forest(spark, source_dir, prepared, forest_grid)[0],
+        "boosted_trees": lambda: fit_boosted(spark, source_dir, prepared, boosted_grid)[0],
+        "mlp": lambda: fit_mlp(prepared, prep),
     }
+    # The four do not depend on each other, and their many short jobs leave executors idle in between.
+    with ThreadPool(len(fits)) as pool:
+        fitted = dict(zip(fits, pool.map(lambda fit: fit(), fits.values(), chunksize=1)))
     scored = None
     for name in MODEL_ORDER:
         s = training.held_out_scores(fitted[name], prepared).withColumn("model_name", F.lit(name))

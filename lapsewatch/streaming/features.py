@@ -2,13 +2,16 @@
 
 Each micro-batch:
 
-1. writes its clean lines into the line store, partitioned by customer
-   bucket and batch id; a replayed batch overwrites its own partitions, so
-   every line is stored exactly once across restarts;
-2. recomputes the date-free per-customer aggregates (counts, sums, modes,
-   distinct counts, gap statistics, first and last purchase) only for the
-   customer buckets the batch touched, reading just those partitions, and
-   overwrites those buckets of the aggregate store.
+1. rolls its clean lines up to visits (see ``operators.history``) and adds them to
+   the visit store, partitioned by customer bucket and batch id; a replayed batch
+   overwrites its own partitions, so every line counts exactly once across
+   restarts;
+2. merges the visits of the customer buckets it touched into per-customer
+   aggregates (counts, sums, modes, distinct counts, gap statistics, first and last
+   purchase), and overwrites those buckets of the aggregate store.
+
+Lines are read once, by the batch that brings them. Visits are about as many as
+invoices, and never have to be rewritten.
 
 Recency, tenure and the churn label depend on the analysis date (latest
 clean purchase plus one day), which any late line can move. They are
@@ -21,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import features
+from lapsewatch.operators import features, history
 from lapsewatch.operators.cleaning import clean_invoice_lines
 from lapsewatch.operators.store import path_exists
 from lapsewatch.schema import RAW_LINE_SCHEMA
@@ -35,17 +38,20 @@ def _bucket(col: str = "customer_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-def _process_batch(spark: SparkSession, lines_path: str, aggregates_path: str):
+def _process_batch(spark: SparkSession, visits_path: str, aggregates_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_invoice_lines(batch).withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
-        clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(
-            lines_path
-        )
-        touched = [r[0] for r in clean.select("bucket").distinct().collect()]
+        visits = history.visits(clean_invoice_lines(batch), history.in_months()).withColumn("bucket", _bucket())
+        visits.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket", "batch_id"
+        ).parquet(visits_path)
+        if not path_exists(spark, visits_path):
+            return
+        stored = spark.read.parquet(visits_path)
+        touched = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
         if not touched:
             return
-        history = spark.read.parquet(lines_path).where(F.col("bucket").isin(touched)).drop("bucket", "batch_id")
-        aggregates = features.per_customer(history, features.UNDATED_COLUMNS).withColumn("bucket", _bucket())
+        seen = stored.where(F.col("bucket").isin(touched))
+        aggregates = history.latest_features(history.stretches(seen)).withColumn("bucket", _bucket())
         aggregates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             aggregates_path
         )
@@ -55,12 +61,12 @@ def _process_batch(spark: SparkSession, lines_path: str, aggregates_path: str):
 
 def streaming_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the stream over everything that has landed, then write and read the current table."""
-    lines_path = table_path(spark, source_dir, "stream_features/lines")
+    visits_path = table_path(spark, source_dir, "stream_features/visits")
     aggregates_path = table_path(spark, source_dir, "stream_features/aggregates")
     checkpoint = table_path(spark, source_dir, "checkpoints/stream_features")
     query = (
         stream_invoice_lines(spark, source_dir)
-        .writeStream.foreachBatch(_process_batch(spark, lines_path, aggregates_path))
+        .writeStream.foreachBatch(_process_batch(spark, visits_path, aggregates_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -55,7 +55,7 @@ TOTAL_SCHEMA = "request_id bigint, total_customers bigint, churn_count bigint, c
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """An output table; empty while no request has been accepted."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch_id") if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _process_batch(model, features: list[str], paths: dict):

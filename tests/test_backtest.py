@@ -20,7 +20,7 @@ def test_later_lines_change_labels_only(spark):
     later = [line(2, 0), line(3, 90), line(4, 5)]  # the horizon ends before day 90; customer 4 is not known yet
     rows = []
     for lines in (past, past + later):
-        seen = history.visits(spark.createDataFrame(lines, SCHEMA), [CUTOFF])
+        seen = history.visits(spark.createDataFrame(lines, SCHEMA), history.between_dates([CUTOFF]))
         rows.append({r["customer_id"]: r.asDict() for r in history.features_at(history.stretches(seen), [CUTOFF]).collect()})
     assert {k: r.pop("churn") for k, r in rows[0].items()} == {1: 1, 2: 1, 3: 1}
     assert {k: r.pop("churn") for k, r in rows[1].items()} == {1: 1, 2: 0, 3: 1}

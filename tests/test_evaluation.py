@@ -1,5 +1,7 @@
 """Metrics over scored rows with known answers (rows made up for the test)."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,19 @@ def test_tiers_at_boundaries(spark):
     assert rows[2]["conf"] == pytest.approx(0.45) and rows[2]["pred"] == 0
     assert rows[3]["conf"] == pytest.approx(0.61)
     assert rows[4]["conf"] is None and rows[4]["pred"] is None
+
+
+def test_roc_area_of_crowded_scores(spark):
+    """Scores all below a thousandth, thinly spread ones among them, and one value shared by a third of the rows (made up)."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(6_000):
+        churn = int(rng.random() < 0.2)
+        score = 1e-5 if i % 3 == 0 else 1e-4 * rng.random() ** (4 - 2 * churn)
+        rows.append((churn, score * (1 if i % 50 else 9)))
+    above = sum((a > b) + (a == b) / 2 for c, a in rows if c for d, b in rows if not d)
+    n_churned = sum(c for c, _ in rows)
+    expected = above / (n_churned * (len(rows) - n_churned))
+    scores = spark.createDataFrame([("m", c, p) for c, p in rows], "model_name string, churn long, probability double").repartition(5)
+    assert evaluate.roc_auc(scores, ["model_name"]).first()["roc_auc"] == pytest.approx(expected, abs=1e-12)
+    assert evaluate.roc_auc_binned(scores, ["model_name"]).first()["roc_auc"] == pytest.approx(expected, abs=0.005)
