@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.memory import release
-from lapsewatch.llm.store import documents
+from lapsewatch.llm.store import documents, written
 
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
@@ -76,7 +76,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return counts.withColumn("place", place - 1).where(F.col("place") < size).select("lang", "place", "gram")
+    # Filtering the row number itself lets each task keep only its own first ones before any are shuffled.
+    return counts.withColumn("place", place).where(F.col("place") <= size).select("lang", (F.col("place") - 1).alias("place"), "gram")
 
 
 def identify(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Column:
@@ -132,9 +133,13 @@ def keep_natural_language(docs: DataFrame, min_score: float = MIN_SCORE) -> Data
 
     Drops those without letters and those whose letters resemble none of the
     languages the table itself is labelled with. Texts of under ``SHORT``
-    characters stay from ``MIN_SHORT_SCORE`` on.
+    characters stay from ``MIN_SHORT_SCORE`` on. A table without any label gives
+    nothing to compare with and stays as it is.
     """
-    found = identify(F.col("text"), learn_profiles(docs))
+    profiles = written(learn_profiles(docs), "language-profiles")
+    if profiles.isEmpty():
+        return docs
+    found = identify(F.col("text"), profiles)
     least = F.when(F.length("text") < SHORT, min(min_score, MIN_SHORT_SCORE)).otherwise(min_score)
     kept = docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.score") >= least))
     return kept.drop("_found")

@@ -15,7 +15,9 @@ both ends and with A-Z in lower case.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,9 @@ from lapsewatch.operators.store import path_exists
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
 SHARDS = 64
-# Filters are sent to every task up to this many bytes; past it the exact counts answer alone.
+# Filters are sent to every task up to this many bytes; past it lines are sent to the filters.
 FILTER_BYTES = 64 << 20
+GROUP_ROWS = 500_000
 # Keys with more than this fraction (one in so many) of all lines are joined without a shuffle.
 FREQUENT = 1_000
 _BLANK = " \t\n\v\f\r"
@@ -87,56 +90,55 @@ def _shard() -> Column:
 class LineIndex:
     """Line keys of all documents added so far, in a folder all executors share.
 
-    Changes are numbered and only ever append, so a job that dies leaves the
-    earlier changes whole: a change counts once its filters are written.
+    Changes are numbered. Each attempt at one writes to folders of its own, and
+    last of all a manifest that names them. What no manifest names is never read,
+    so a job that dies leaves the earlier changes whole and nothing behind that counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS) -> None:
         self.spark, self.folder, self.min_documents = spark, folder, min_documents
-        self.change = self._last_change()
-
-    def _last_change(self) -> int:
-        n = 0
-        while path_exists(self.spark, f"{self.folder}/filters/{n + 1}/_SUCCESS"):
-            n += 1
-        return n
-
-    def _read(self, table: str, upto: int | None = None) -> DataFrame | None:
-        """A table's rows over the changes so far, with the change they came with."""
-        paths = [f"{self.folder}/{table}/{n}" for n in range(1, (self.change if upto is None else upto) + 1)]
-        found = [(n, p) for n, p in enumerate(paths, 1) if path_exists(self.spark, f"{p}/_SUCCESS")]
-        tables = [self.spark.read.parquet(p).withColumn("change", F.lit(n)) for n, p in found]
-        if not tables:
-            return None
-        first, *rest = tables
-        for more in rest:
-            first = first.unionByName(more)
-        return first
+        self.changes: list[dict[str, str]] = []
+        while path_exists(spark, f"{folder}/changes/{len(self.changes) + 1}/_SUCCESS"):
+            named = spark.read.schema("part string, path string").json(f"{folder}/changes/{len(self.changes) + 1}").collect()
+            self.changes.append({r["part"]: r["path"] for r in named})
+
+    def _commit(self, **paths: str) -> None:
+        """Make a change count, by naming its folders."""
+        named = self.spark.createDataFrame(list(paths.items()), "part string, path string")
+        named.coalesce(1).write.mode("overwrite").json(f"{self.folder}/changes/{len(self.changes) + 1}")
+        self.changes.append(paths)
+
+    def _stored(self, df: DataFrame, part: str) -> tuple[str, DataFrame]:
+        path = f"{self.folder}/{part}/{len(self.changes) + 1}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return path, self.spark.read.schema(df.schema).parquet(path)
+
+    def _read(self, part: str) -> DataFrame | None:
+        """A part's rows over all changes, with the change they came with."""
+        tables = [self.spark.read.parquet(c[part]).withColumn("change", F.lit(n)) for n, c in enumerate(self.changes, 1) if part in c]
+        return reduce(DataFrame.unionByName, tables) if tables else None
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text", min_length: int = MIN_LENGTH) -> None:
-        """Add documents. Rows with the same ``key`` are one document."""
+        """Add documents. Rows with the same ``key`` are one document, and one added before counts once."""
         held = docs.select(F.col(key).alias("doc"), F.explode(line_keys(F.col(text), min_length)).alias("key"))
-        path = f"{self.folder}/lines/{self.change + 1}"
-        held.write.mode("overwrite").parquet(path)
-        self._count(self.spark.read.parquet(path), 1)
+        live = self.live_lines()
+        if live is not None:
+            held = held.join(live, ["doc", "key"], "left_anti")
+        path, lines = self._stored(held, "lines")
+        self._count(lines, 1, lines=path)
 
     def remove(self, docs: DataFrame, key: str = "doc_id") -> None:
         """Take documents out again, whichever changes added them."""
-        gone = docs.select(F.col(key).alias("doc")).distinct()
-        path = f"{self.folder}/removed/{self.change + 1}"
         live = self.live_lines()
-        gone.write.mode("overwrite").parquet(path)
         if live is not None:
-            self._count(live.join(self.spark.read.parquet(path), "doc", "left_semi"), -1)
+            path, gone = self._stored(docs.select(F.col(key).alias("doc")).distinct(), "removed")
+            self._count(live.join(gone, "doc", "left_semi"), -1, removed=path)
 
-    def _count(self, lines: DataFrame, sign: int) -> None:
-        """Log the change in each key's document count and bring the filters up to date."""
-        n = self.change + 1
-        # Counting distinct documents by key and document first keeps a line found everywhere out of one task.
-        delta = lines.distinct().groupBy("key").agg((F.count("*") * sign).alias("delta"))
-        delta.write.mode("overwrite").parquet(f"{self.folder}/counts/{n}")
-        delta = self.spark.read.parquet(f"{self.folder}/counts/{n}")
+    def _count(self, changed: DataFrame, sign: int, **paths: str) -> None:
+        """Log the change in each key's document count, bring the filters up to date and commit."""
         before = self._read("counts")
+        # Counting distinct documents by key and document first keeps a line found everywhere out of one task.
+        counts, delta = self._stored(changed.distinct().groupBy("key").agg((F.count("*") * sign).alias("delta")), "counts")
         if before is None:
             totals = delta.select("key", F.lit(0).alias("old"), F.col("delta").alias("new"))
         else:
@@ -144,20 +146,21 @@ class LineIndex:
             totals = delta.join(old, "key", "left").select("key", F.coalesce("old", F.lit(0)).alias("old"), (F.coalesce("old", F.lit(0)) + F.col("delta")).alias("new"))
         limit = self.min_documents
         crossing = totals.where((F.col("old") >= limit) != (F.col("new") >= limit)).select(_shard().alias("shard"), "key", (F.col("new") >= limit).alias("enters"))
-        self._update_filters(crossing).write.mode("overwrite").parquet(f"{self.folder}/filters/{n}")
-        self.change = n
+        now = delta if before is None else before.drop("change").unionByName(delta)
+        filters, _ = self._stored(self._update_filters(crossing, self._shared(now)), "filters")
+        self._commit(**paths, counts=counts, filters=filters)
 
-    def _update_filters(self, crossing: DataFrame) -> DataFrame:
+    def _update_filters(self, crossing: DataFrame, shared: DataFrame) -> DataFrame:
         """All filters after the change: (shard, n_keys, filter)."""
         schema = "shard int, n_keys long, filter binary"
-        if self.change == 0:
+        if not self.changes:
 
             def make(rows: pd.DataFrame) -> pd.DataFrame:
                 return pd.DataFrame({"shard": rows["shard"].iloc[:1], "n_keys": len(rows), "filter": [build(_as_words(rows["key"])).to_bytes()]})
 
             return crossing.groupBy("shard").applyInPandas(make, schema)
-        old = self.spark.read.parquet(f"{self.folder}/filters/{self.change}")
-        shared = self.shared_keys(upto=self.change + 1).select(_shard().alias("shard"), "key")
+        old = self.spark.read.parquet(self.changes[-1]["filters"])
+        shared = shared.select(_shard().alias("shard"), "key")
 
         def update(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
             shard = (rows if len(rows) else stored)["shard"].iloc[0]
@@ -185,16 +188,32 @@ class LineIndex:
         gone = removed.groupBy("doc").agg(F.max("change").alias("gone"))
         return lines.join(gone, "doc", "left").where(F.col("gone").isNull() | (F.col("gone") < F.col("change"))).select("doc", "key")
 
-    def shared_keys(self, upto: int | None = None) -> DataFrame:
+    def _shared(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy("key").agg(F.sum("delta").alias("n_docs")).where(F.col("n_docs") >= self.min_documents)
+
+    def shared_keys(self) -> DataFrame:
         """Keys that at least ``min_documents`` documents hold, from the exact counts."""
-        return self._read("counts", upto).groupBy("key").agg(F.sum("delta").alias("n_docs")).where(F.col("n_docs") >= self.min_documents)
+        return self._shared(self._read("counts"))
 
     def _reported(self, lines: DataFrame) -> DataFrame:
-        """Lines whose key is in its shard's filter; now and then one that is not."""
-        filters = self.spark.read.parquet(f"{self.folder}/filters/{self.change}")
+        """Lines whose key is in its shard's filter; now and then one that is not.
+
+        Filters too large to be sent to every task stay where they are, and lines
+        go to the filter of their shard, in groups of about ``GROUP_ROWS``.
+        """
+        filters = self.spark.read.parquet(self.changes[-1]["filters"])
         size = filters.agg(F.coalesce(F.sum(F.octet_length("filter")), F.lit(0))).first()[0]
         if size > FILTER_BYTES:
-            return lines
+            parts = 1 + lines.count() // (SHARDS * GROUP_ROWS)
+            dealt = lines.select("doc", "key", _shard().alias("shard"), F.pmod(F.xxhash64("doc"), F.lit(parts)).alias("part"))
+            copies = filters.select("shard", "filter", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+
+            def held_in_shard(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+                if not len(rows) or not len(stored):
+                    return rows[["doc", "key"]].iloc[:0]
+                return rows.loc[CuckooFilter.from_bytes(stored["filter"].iloc[0]).contains(_as_words(rows["key"])), ["doc", "key"]]
+
+            return dealt.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInPandas(held_in_shard, lines.schema)
         stored = self.spark.sparkContext.broadcast({r["shard"]: bytes(r["filter"]) for r in filters.collect()})
 
         @F.pandas_udf("boolean")

@@ -31,6 +31,8 @@ TRAINING_VECTORS = 20_000
 # A query looks at this share of all vectors, and at so many at least.
 SEEN_SHARE, SEEN_LEAST = 0.5, 2_000
 BLOCK = 512
+# Vectors of one direction but different lengths differ in the last digits of their cosines alone: they tie.
+TIE_DIGITS = 12
 
 
 def usable(vector: Column) -> Column:
@@ -120,6 +122,19 @@ def _blocks(rows: DataFrame, columns: list[str], key: str, name: str) -> DataFra
     return rows.join(sizes, "cell").groupBy("cell", part).agg(F.collect_list(F.struct(*columns)).alias(name)).drop("block")
 
 
+def nearest_rows(likeness: np.ndarray, ids: np.ndarray, most: int) -> list[list[int]]:
+    """For each row of ``likeness``, the places of its highest values, ties to the smaller id."""
+    if likeness.shape[1] <= most:
+        return [list(range(likeness.shape[1]))] * len(likeness)
+    rounded = np.round(likeness, TIE_DIGITS)
+    least = -np.partition(-rounded, most - 1, axis=1)[:, most - 1]
+    found = []
+    for row, limit in zip(rounded, least):
+        near = np.flatnonzero(row >= limit)
+        found.append(near[np.lexsort((ids[near], -row[near]))[:most]].tolist())
+    return found
+
+
 def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, seen_share: float = SEEN_SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's nearest vectors by cosine.
 
@@ -151,18 +166,17 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS,
             for asked, stored in zip(batch["asked"], batch["stored"]):
                 query = _unit(np.array([q["vector"] for q in asked], np.float64))
                 vector = _unit(np.array([v["vector"] for v in stored], np.float64))
-                product = query @ vector.T
-                top = np.argpartition(-product, min(neighbours, len(stored) - 1), axis=1)[:, : neighbours + 1]
+                top = nearest_rows(query @ vector.T, np.array([v["ids"][0] for v in stored]), neighbours + 1)
                 rows = [
                     # The final score is summed the same way for every pair, whatever block it stands in.
                     (q["id"], i, float((query[a] * vector[b]).sum()))
-                    for a, q in enumerate(asked) for b in top[a].tolist() for i in stored[b]["ids"] if i != q["id"]
+                    for a, q in enumerate(asked) for b in top[a] for i in stored[b]["ids"] if i != q["id"]
                 ]
                 yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     pairs = _blocks(probes, ["id", "vector"], "id", "asked").join(_blocks(index, ["ids", "vector"], "ids", "stored"), "cell")
     found = pairs.select("asked", "stored").repartition("asked", "stored").mapInPandas(compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 

@@ -91,6 +91,15 @@ def test_near_duplicates_within_a_family_of_one_template(spark):
     assert len(set(classes.values())) > 1
 
 
+def test_vectors_of_one_direction_tie(spark):
+    rng = np.random.default_rng(4)
+    line = rng.normal(size=8)
+    rows = [(100 + i, (line * (1 + i / 7)).tolist()) for i in range(60)] + [(i, rng.normal(size=8).tolist()) for i in range(1, 50)]
+    frame = spark.createDataFrame(rows + [(0, line.tolist())], "id long, vector array<double>").repartition(3)
+    found = vector_search.search(frame, frame.where("id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [100, 101, 102, 103, 104]
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 16))

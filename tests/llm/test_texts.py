@@ -41,6 +41,11 @@ def test_language_of_odd_texts(spark):
     assert language.keep_natural_language(docs.withColumn("score", F.lit("kept"))).columns == [*docs.columns, "score"]
 
 
+def test_a_table_without_labels_is_kept_whole(spark):
+    docs = table(spark, odd_texts()).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(map(str, language.keep_natural_language(docs).collect())) == sorted(map(str, docs.collect()))
+
+
 def test_only_natural_language_of_the_table_is_kept(spark, data_root):
     rng = random.Random(3)
     # Made-up noise, and sentences in Finnish and Polish, which no document is labelled with.
@@ -138,6 +143,40 @@ def test_line_index_is_reversible(spark):
     assert losing() == [2, 3]
 
 
+def test_documents_added_twice_count_once(spark):
+    index = line_dedup.LineIndex(spark, new_folder(spark, "test-index"))
+    docs = table(spark, [f"{prose(i)}\n{LICENSE}" for i in range(2)])
+    index.add(docs)
+    index.add(docs)
+    assert index.drops().isEmpty() and {r["n"] for r in index._read("counts").groupBy("key").agg(F.sum("delta").alias("n")).collect()} == {1, 2}
+    index.remove(docs)
+    assert index.live_lines().isEmpty() and index._read("counts").groupBy("key").agg(F.sum("delta").alias("n")).where("n != 0").isEmpty()
+
+
+def test_an_addition_that_dies_leaves_nothing_behind(spark, monkeypatch):
+    docs = table(spark, [f"{prose(i)}\n{LICENSE}" for i in range(6)])
+    index = line_dedup.LineIndex(spark, new_folder(spark, "test-index"))
+    index.add(docs.where("doc_id < 4"))
+
+    def dies(*args, **paths):
+        raise RuntimeError("made-up failure just before the end")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(index, "_commit", dies)
+        index.add(docs.where("doc_id >= 4"))
+    index = line_dedup.LineIndex(spark, index.folder)
+    index.remove(docs.where("doc_id = 0"))
+    assert sorted(r["doc"] for r in index.drops().collect()) == [1, 2]
+
+
+def test_lines_go_to_filters_too_large_to_be_sent(spark, monkeypatch):
+    docs = table(spark, [f"{prose(i % 3)}\n{LICENSE}\n{prose(i, 9)}" for i in range(12)]).repartition(4)
+    expected = {r["doc_id"]: r["text"] for r in line_dedup.drop_shared_lines(docs).collect()}
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+    monkeypatch.setattr(line_dedup, "GROUP_ROWS", 1)
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_shared_lines(docs).collect()} == expected
+
+
 def test_shared_lines_of_odd_documents(spark):
     docs = table(spark, [*odd_texts(), *[f"short\n{LICENSE}\nend"] * 4]).withColumn("n_lines", F.lit("clash"))
     rows = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(docs).collect()}
