@@ -186,6 +186,12 @@ def test_shared_lines_of_odd_documents(spark):
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_partitions(spark, small_dir):
+    docs = table(spark, real_texts(spark, small_dir)[:61]).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    one, seven = ({r["doc_id"]: r["spelt_score"] for r in lm_scoring.score_texts(docs.repartition(n)).collect()} for n in (1, 7))
+    assert one == pytest.approx(seven, rel=1e-6)
+
+
 def test_scores_count_like_a_plain_version(spark):
     docs = table(spark, [*odd_texts(), *map(prose, range(30))]).withColumn("held_out", F.col("doc_id") % 5 == 1)
     rows = lm_scoring.score_texts(docs).collect()
@@ -219,7 +225,7 @@ def test_rare_letter_sequences_count_in_shorter_contexts(spark, monkeypatch):
 def test_letter_probabilities_add_up_to_one():
     grams, of = pitman_yor.spell([b"the", b"then", b"hen", b""])
     seen, counts = np.unique(grams, return_counts=True)
-    model = pitman_yor.LetterModel.sample(seen, counts, None, np.random.default_rng(0))
+    model = pitman_yor.LetterModel.sample(seen, counts, None, 0)
     for context in (b"  t", b" th", b"xyz"):
         packed = int.from_bytes(context, "big") << 8
         assert model.probability(np.arange(256) + packed, 3).sum() == pytest.approx(1)
