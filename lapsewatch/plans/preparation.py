@@ -166,12 +166,10 @@ def one_hot_country(spark, source_dir):
 
 
 def preprocess_features(spark, source_dir):
-    """The design matrix in long form, from the fitted preparation that the
-    training job saves with its model (fitted on training customers only)."""
-    from lapsewatch.plans.training import prepared_table
-
+    """The design matrix in long form, from the preparation that the training job
+    also fits (on training customers only)."""
     customers = split_customers(spark, source_dir)
-    _, prep = prepared_table(spark, source_dir)
+    prep = prepare.fit_preparation(customers.where(F.col("split") == "train"))
     names = prepare.slot_names(prep)
     long = prepare.design_matrix_long(prep.transform(customers), len(NUMERIC_FEATURES), ["customer_id", "split"])
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("slot") + 1)

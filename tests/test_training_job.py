@@ -96,3 +96,23 @@ def test_request_stream_scores_accepted_requests_once(job):
     accepted = validation.request_status(read_table(spark, data, "score_requests")).where("accepted").count()
     assert totals.count() == accepted
     assert totals.agg(F.sum("total_customers")).first()[0] == expected
+
+
+def test_importances_are_those_of_the_selected_tree_model(job):
+    spark, data, out = job
+    rows = scoring.feature_importance(spark, data).collect()
+    if out["selected"] in ("random_forest", "boosted_trees"):
+        assert rows[0]["feature"] == "recency" and [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a["importance"] >= b["importance"] >= 0 for a, b in zip(rows, rows[1:])) and sum(r["importance"] for r in rows) <= 1 + 1e-9
+    else:
+        assert rows == []
+
+
+def test_grid_reports(job):
+    spark, data, _ = job
+    forest = training.grid_search_forest(spark, data, FOREST | {"n_trees": [3, 5]}).collect()
+    boosted = training.grid_search_boosted_weighted(spark, data, {"weighted": [False, True], **BOOSTED}).collect()
+    assert [r["n_trees"] for r in forest] == [3, 5] and [(r["weighted"], r["rounds"]) for r in boosted] == [(False, 10), (True, 10)]
+    for report in (forest, boosted):
+        best = max(range(2), key=lambda i: (report[i]["mean_auc"], -i))
+        assert [r["is_best"] for r in report] == [i == best for i in range(2)] and 0.9 < report[best]["mean_auc"] <= 1
