@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import tiers
-from lapsewatch.operators import evaluate
+from lapsewatch.operators import combine, evaluate
 from lapsewatch.sources.tables import read_table
 
 BY = ["model_name", "split"]
@@ -170,3 +170,13 @@ def batch_summary(spark, source_dir):
         "churn_rate",
         F.coalesce(F.try_divide(F.col("churn_count").cast("double"), F.col("total_customers").cast("double")), F.lit(0.0)),
     )
+
+
+def calibrate_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test scores of each model as the churn rates they stand for, so that confidence and tiers can be trusted."""
+    return combine.calibrate(holdout_scores(spark, source_dir))
+
+
+def stacked_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One churn probability for each test customer, learned from those of all models."""
+    return combine.stack(holdout_scores(spark, source_dir))

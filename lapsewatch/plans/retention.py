@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import validation
+from lapsewatch.operators import returned_goods, silences, validation
 from lapsewatch.operators.ranges import in_ranges, running_sum
 from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, customer_monetary, settled_feature_table
 from lapsewatch.plans.evaluation import holdout_scores
+from lapsewatch.plans.lines import TYPED_LINES_CTE, clean_lines
 from lapsewatch.plans.requests import INVALID_RECORD_SQL, scoring_records
 from lapsewatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
 from lapsewatch.session import scratch_path
+from lapsewatch.sources.tables import read_invoice_lines
 
 CAMPAIGN_GAINS_SQL = CUSTOMER_FEATURES_CTE + """,
 ranked AS (
@@ -49,6 +51,18 @@ SELECT month, feature, sum(n_s) AS n_scored, sum(n_r) AS n_reference,
 FROM shares GROUP BY month, feature
 """
 
+RETURN_CURVE_SQL = TYPED_LINES_CTE + """,
+times AS (SELECT DISTINCT customer_id, invoice_ts FROM clean WHERE invoice_ts IS NOT NULL),
+silences AS (SELECT invoice_ts, lead(invoice_ts) OVER (PARTITION BY customer_id ORDER BY invoice_ts) AS next_ts FROM times),
+lengths AS (SELECT (epoch_us(coalesce(next_ts, (SELECT max(invoice_ts) + INTERVAL 1 DAY FROM times))) - epoch_us(invoice_ts)) // 86400000000 AS length,
+                   next_ts IS NOT NULL AS ended FROM silences),
+days AS (SELECT unnest(range(0, max(length) + 1)) AS day FROM lengths),
+curve AS (SELECT day, count(*) FILTER (WHERE length >= day) AS n_reached, count(*) FILTER (WHERE length = day AND ended) AS n_returned
+          FROM days CROSS JOIN lengths GROUP BY day),
+away AS (SELECT *, product(1 - n_returned / n_reached) OVER (ORDER BY day) AS still_away FROM curve)
+SELECT CAST(day AS INTEGER) AS day, n_reached, n_returned, still_away, min(still_away) OVER () / nullif(still_away, 0) AS never_return FROM away
+"""
+
 
 def campaign_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of churners, and of their spend, reached by contacting the riskiest tenths of each model's test customers."""
@@ -119,3 +133,13 @@ def scoring_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     shares = (F.sum(apart("n", "n_r")) + 1 - F.sum(F.expr("try_divide(n_r, n_reference)"))) / 2
     text = ~F.col("feature").isin(NUMERIC_FEATURES)
     return sized.groupBy("month", "feature", "n_scored", "n_reference").agg(F.when(text, shares).otherwise(F.max(steps)).alias("distance"))
+
+
+def return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After how many days of silence customers stop coming back, to test the rule that calls them churned."""
+    return silences.return_curve(clean_lines(spark, source_dir))
+
+
+def net_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend and last purchase of each customer without the goods that went back."""
+    return returned_goods.net_customer_spend(read_invoice_lines(spark, source_dir))
