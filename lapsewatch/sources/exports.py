@@ -1,8 +1,9 @@
 """CSV exports of invoice lines, stored as whole files in a table.
 
-Fields may hold line breaks, so a file cannot be cut at its lines. Each is
-parsed as a whole by one task; files are small and many, and their number is
-what grows.
+Fields may hold line breaks, so a file cannot be cut at any line. A line break
+ends a record when the number of quotes before it is even. Files are cut at
+such places, which takes only fast searches for two characters, and the pieces
+are dealt over all tasks to be parsed.
 """
 
 from __future__ import annotations
@@ -28,38 +29,65 @@ EXPORT_COLUMNS = {
     "customer_id": "Customer ID",
     "country": "Country",
 }
+PIECE_BYTES = 8 << 20
 _WHOLE = r"^[+-]?\d+$"
 _WHOLE_FLOAT = r"^\d+(\.0*)?$"
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def parse_export(content: bytes, encoding: str = "latin-1") -> list[list[str | None]]:
-    """The records below a file's header, in the order of ``EXPORT_COLUMNS``; empty fields are null."""
+def _record_end(content: bytes, start: int, at: int) -> int:
+    """Where the record that holds position ``at`` ends, if one starts at ``start``."""
+    odd = content.count(b'"', start, at) % 2
+    while (line := content.find(b"\n", at)) >= 0:
+        odd ^= content.count(b'"', at, line) % 2
+        at = line + 1
+        if not odd:
+            return at
+    return len(content)
+
+
+def pieces(content: bytes, size: int = PIECE_BYTES) -> Iterator[tuple[bytes, bytes]]:
+    """The header of a file with whole records of about ``size`` bytes at a time.
+
+    Fields that hold a quote must be quoted themselves. If one is not, a piece
+    may start inside a record; parsing then fails, as its fields do not add up.
+    """
+    at = head = _record_end(content, 0, 0)
+    while at < len(content):
+        end = _record_end(content, at, min(at + size, len(content)))
+        yield content[:head], content[at:end]
+        at = end
+
+
+def parse_records(header: bytes, content: bytes, encoding: str = "latin-1") -> list[list[str | None]]:
+    """Records in the order of ``EXPORT_COLUMNS``; empty fields are null."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    records = csv.reader(io.StringIO(content.decode(encoding), newline=""), strict=True)
-    header = next(records, None)
-    if header is None:
-        return []
-    places = [header.index(name) for name in EXPORT_COLUMNS.values()]
+    names = next(csv.reader(io.StringIO(header.decode(encoding), newline=""), strict=True))
+    places = [names.index(name) for name in EXPORT_COLUMNS.values()]
     rows = []
-    for record in records:
-        if len(record) != len(header):
-            raise ValueError(f"record {len(rows) + 1} has {len(record)} fields, its header {len(header)}")
+    for record in csv.reader(io.StringIO(content.decode(encoding), newline=""), strict=True):
+        if len(record) != len(names):
+            raise ValueError(f"record {len(rows) + 1} has {len(record)} fields, its header {len(names)}")
         rows.append([record[i] or None for i in places])
     return rows
 
 
-def export_records(exports: DataFrame, content: str = "content") -> DataFrame:
+def export_records(exports: DataFrame, content: str = "content", piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """All records of all files as text columns."""
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch["content"]:
-                rows = parse_export(data)
-                if rows:
-                    yield pd.DataFrame(rows, columns=list(EXPORT_COLUMNS), dtype=object)
+                for header, records in pieces(data, piece_bytes):
+                    yield pd.DataFrame({"header": [header], "records": [records]})
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for header, records in zip(batch["header"], batch["records"]):
+                yield pd.DataFrame(parse_records(header, records), columns=list(EXPORT_COLUMNS), dtype=object)
 
-    return exports.select(F.col(content).alias("content")).mapInPandas(parse, ", ".join(f"{c} string" for c in EXPORT_COLUMNS))
+    dealt = exports.select(F.col(content).alias("content")).mapInPandas(cut, "header binary, records binary").hint("repartition")
+    return dealt.mapInPandas(parse, ", ".join(f"{c} string" for c in EXPORT_COLUMNS))
 
 
 def _strict(name: str, pattern: str, kind: str, text: Column | None = None) -> Column:

@@ -5,8 +5,9 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from lapsewatch.sources.exports import EXPORT_COLUMNS, typed_export_lines
+from lapsewatch.sources.exports import EXPORT_COLUMNS, export_records, parse_records, pieces, typed_export_lines
 
 HEADER = list(EXPORT_COLUMNS.values())
 RECORDS = [
@@ -51,3 +52,25 @@ def test_unreadable_text_fails_the_job(spark, place, text):
     record[place] = text
     with pytest.raises(Exception, match="unreadable"):
         typed_export_lines(files(spark, export([record]))).collect()
+
+
+@pytest.mark.parametrize("end,quoting", [("\r\n", csv.QUOTE_MINIMAL), ("\n", csv.QUOTE_ALL)])
+def test_a_file_is_cut_at_record_ends_only(end, quoting):
+    records = [r[:2] + [text] + r[3:] for r in RECORDS[:4] for text in ('a "b"\n"', "\n\n", '""', "plain", '"\r\n,')]
+    whole = export(records, end, quoting)
+    for size in range(1, 400, 7):
+        cut = list(pieces(whole, size))
+        assert cut[0][0] + b"".join(c for _, c in cut) == whole
+        assert [[x or "" for x in r] for h, c in cut for r in parse_records(h, c)] == records
+    assert len(list(pieces(whole, 1))) == len(records)
+    assert list(pieces(export([]))) == list(pieces(b"")) == []
+
+
+def test_many_tasks_parse_one_file(spark):
+    exports = files(spark, export(RECORDS[:2] * 500))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = export_records(exports, piece_bytes=2000).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in tasks) == 1000 and len(tasks) > 4
