@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import returned_goods, silences, validation
+from lapsewatch.operators import features, history, returned_goods, silences, spend_forecast, validation
 from lapsewatch.operators.ranges import in_ranges, running_sum
-from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, customer_monetary, settled_feature_table
+from lapsewatch.plans.customers import CUSTOMER_FEATURES_CTE, CUTOFF, customer_monetary, settled_feature_table
 from lapsewatch.plans.evaluation import holdout_scores
+from lapsewatch.plans.history import customers_at
 from lapsewatch.plans.lines import TYPED_LINES_CTE, clean_lines
 from lapsewatch.plans.requests import INVALID_RECORD_SQL, scoring_records
-from lapsewatch.schema import MODEL_FEATURES, NUMERIC_FEATURES
+from lapsewatch.schema import CHURN_DAYS, MODEL_FEATURES, NUMERIC_FEATURES
 from lapsewatch.session import scratch_path
 from lapsewatch.sources.tables import read_invoice_lines
 
@@ -143,3 +146,23 @@ def return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def net_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and last purchase of each customer without the goods that went back."""
     return returned_goods.net_customer_spend(read_invoice_lines(spark, source_dir))
+
+
+def forecast_customer_spend(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF, horizon_days: int = CHURN_DAYS, earlier: int = 4) -> DataFrame:
+    """What each customer known at ``cutoff`` will spend in the ``horizon_days`` from then on, next to what it was.
+
+    The forecast is learned from customers as they stood ``earlier`` times
+    before, one horizon apart, and what they spent until the next of these
+    dates. So it rests on nothing that happened at the cutoff or later.
+    """
+    at, horizon = dt.datetime.fromisoformat(cutoff), dt.timedelta(days=horizon_days)
+    dates = [at - k * horizon for k in range(earlier, -1, -1)]
+    lines = clean_lines(spark, source_dir).where(F.col("invoice_ts").between(F.lit(dates[0]).cast("timestamp_ntz"), F.lit(at + horizon).cast("timestamp_ntz")))
+    # A line's period starts at the last of the dates that is not after it.
+    period = history.between_dates([*dates, at + horizon])
+    spent = lines.groupBy("customer_id", period.alias("period")).agg(features.spend(F.sum(features.line_micros())).alias("spent"))
+    customers = customers_at(spark, source_dir, dates).withColumn("period", sum((F.col("as_of") >= F.lit(d).cast("timestamp_ntz")).cast("int") for d in dates))
+    path = scratch_path(spark, source_dir, "spend_periods")
+    customers.join(spent, ["customer_id", "period"], "left").fillna(0.0, ["spent"]).write.parquet(path)
+    rows, now = spark.read.parquet(path), F.col("period") == len(dates)
+    return spend_forecast.forecast(rows.where(~now), rows.where(now)).select("customer_id", "predicted_spend", F.col("spent").alias("actual_spend"))

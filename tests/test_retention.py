@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.dates import parse_invoice_ts
 from lapsewatch.operators import cleaning, combine
 from lapsewatch.operators.evaluate import roc_auc
 from lapsewatch.operators.returned_goods import net_customer_spend
-from lapsewatch.plans import evaluation
+from lapsewatch.plans import evaluation, retention
 from lapsewatch.sources.tables import read_invoice_lines
 
 
@@ -115,3 +116,18 @@ def test_stacking_is_no_worse_than_the_best_model(spark, data_root):
     flipped = combine.stack(scores.withColumn("churn", F.when(F.col("split") == "test", 1 - F.col("churn")).otherwise(F.col("churn"))))
     both = stacked.join(flipped.select("customer_id", F.col("churn_probability").alias("other")), "customer_id")
     assert both.where("abs(churn_probability - other) > 1e-9").count() == 0
+
+
+def test_spend_forecast_ranks_customers_and_ignores_the_future(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    rows = retention.forecast_customer_spend(spark, folder).toPandas()
+    clean = cleaning.clean_invoice_lines(read_invoice_lines(spark, folder)).where("invoice_ts IS NOT NULL").toPandas()
+    before = clean["invoice_ts"] < "2022-09-01"
+    after = clean[~before & (clean["invoice_ts"] < "2022-11-30")].groupby("customer_id")["total_price"].sum()
+    assert set(rows["customer_id"]) == set(clean[before]["customer_id"]) and rows["customer_id"].is_unique
+    assert rows["actual_spend"].tolist() == pytest.approx(after.reindex(rows["customer_id"]).fillna(0).tolist(), abs=1e-4)
+    assert rows["predicted_spend"].min() >= 0
+    assert rows["predicted_spend"].rank().corr(rows["actual_spend"].rank()) >= 0.4
+    read_invoice_lines(spark, folder).where(parse_invoice_ts(F.col("invoice_date")) < "2022-09-01").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    past = retention.forecast_customer_spend(spark, str(tmp_path)).toPandas().set_index("customer_id")["predicted_spend"]
+    assert past.reindex(rows["customer_id"]).tolist() == pytest.approx(rows["predicted_spend"].tolist(), abs=0.011)
