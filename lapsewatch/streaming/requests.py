@@ -9,10 +9,10 @@ partitions named by the batch id; a replayed batch overwrites its own
 partitions, so nothing is written twice.
 
 The de-duplication state holds one key per request id ever seen, which is
-what "never processed twice" requires. For long-running streams, run the
-session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on
-disk rather than in executor memory.
+what "never processed twice" requires. It lives in RocksDB on the executors'
+disks, behind membership filters, with its changes saved in the checkpoint. So
+memory stays flat however long the stream runs. A stream that was started with
+another state store keeps it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from lapsewatch.operators.store import path_exists
 from lapsewatch.session import table_path
 from lapsewatch.streaming.sources import stream_table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -87,12 +90,21 @@ def run_request_stream(spark: SparkSession, source_dir: str, model, features: li
     """Process every request that has landed; returns the output locations."""
     paths = _paths(spark, source_dir)
     requests = stream_table(spark, source_dir, "score_requests", REQUEST_SCHEMA).dropDuplicates(["request_id"])
-    query = (
+    stream = (
         requests.writeStream.foreachBatch(_process_batch(model, features, paths))
         .option("checkpointLocation", paths["checkpoint"])
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = stream.start()
+    finally:
+        if before:
+            spark.conf.set(STATE_STORE, before)
+        else:
+            spark.conf.unset(STATE_STORE)
     query.awaitTermination()
     return paths
 

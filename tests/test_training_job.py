@@ -98,6 +98,25 @@ def test_request_stream_scores_accepted_requests_once(job):
     assert totals.agg(F.sum("total_customers")).first()[0] == expected
 
 
+def test_redelivered_requests_are_scored_once_after_a_restart(job, tmp_path):
+    spark, data, _ = job
+    from lapsewatch.sources.tables import read_table
+
+    requests = read_table(spark, data, "score_requests")
+    table = f"{tmp_path}/score_requests.parquet"
+    model, features = training.trained_model(spark, data)
+    requests.where("request_id % 2 = 0").write.parquet(table)
+    paths = request_stream.run_request_stream(spark, str(tmp_path), model, features)
+    first = spark.read.parquet(paths["totals"]).count()
+    requests.write.mode("append").parquet(table)
+    request_stream.run_request_stream(spark, str(tmp_path), model, features)
+    totals = spark.read.parquet(paths["totals"])
+    assert 0 < first < totals.count() == totals.select("request_id").distinct().count()
+    assert totals.count() == request_stream.request_totals(spark, data).count()
+    saved = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{paths['checkpoint']}/state").select("path")
+    assert saved.where("path LIKE '%.changelog' OR path LIKE '%.zip'").count() > 0
+
+
 def test_importances_are_those_of_the_selected_tree_model(job):
     spark, data, out = job
     rows = scoring.feature_importance(spark, data).collect()
