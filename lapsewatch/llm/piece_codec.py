@@ -5,8 +5,9 @@ normaliser, the mark that stands for spaces, its scores (as merges for BPE
 models, as they are for unigram ones) and the bytes that spell unknown
 characters. Batches are encoded by several threads.
 
-Parity with the sentencepiece library is checked as the job runs: a share of
-the texts is encoded by both, and a difference fails the job.
+Parity with the sentencepiece library is checked as the job runs: all that is
+encoded is encoded by both, and a difference fails the job. Where a text falls
+apart into segments, each distinct one is compared once, when it is first met.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from lapsewatch.llm.memory import release
 from lapsewatch.llm.pieces import BPE, BYTE, CONTROL, SPACE, UNKNOWN, PieceModel, default_model, segments
 from lapsewatch.llm.store import documents
 
-# One text in so many is also encoded by the sentencepiece library.
-PARITY_EVERY = 50
 # Threads of the tokenizers library in each Python worker. Every thread keeps memory of its own.
 THREADS = 2
 _CACHED_SEGMENTS = 100_000
@@ -65,7 +65,10 @@ def rebuild_tokenizer(model: PieceModel) -> Tokenizer:
 
 
 class PieceCodec:
-    """Encodes and decodes batches of texts with a rebuilt tokenizer."""
+    """Encodes and decodes batches of texts with a rebuilt tokenizer.
+
+    Raises if the sentencepiece library encodes anything differently.
+    """
 
     def __init__(self, data: bytes, threads: int = THREADS) -> None:
         os.environ["RAYON_NUM_THREADS"] = str(threads)  # read when the process first encodes a batch
@@ -79,10 +82,15 @@ class PieceCodec:
             for p, k in zip(model.pieces, model.kinds)
         ]
         self.cache: dict[str, list[int]] = {}
+        self.original = SentencePieceProcessor(model_proto=data)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _compare(self, text: str, ids: list[int]) -> None:
+        if self.original.encode(text) != ids:
+            raise ValueError(f"the rebuilt tokenizer encodes a text unlike its model: {text[:80]!r}")
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty one.
 
@@ -91,15 +99,21 @@ class PieceCodec:
         affects a result.
         """
         if not self.by_segment:
-            return [np.array(i if t else [], np.int32) for t, i in zip(texts, self._encode([self.prefix + (t or "") for t in texts]))]
+            coded = [i if t else [] for t, i in zip(texts, self._encode([self.prefix + (t or "") for t in texts]))]
+            for text, ids in zip(texts, coded):
+                self._compare(text or "", ids)
+            return [np.array(ids, np.int32) for ids in coded]
         split = [segments(t) for t in texts]
         if len(self.cache) > _CACHED_SEGMENTS:
             self.cache.clear()
         new = list(set().union(*split).difference(self.cache, "\n"))
         # Line breaks join nothing, so many segments travel as the lines of one text.
         lines = ["\n".join([*new[i : i + _LINES_AT_ONCE], ""]) for i in range(0, len(new), _LINES_AT_ONCE)]
-        (line_break,), *coded = self._encode(["\n", *lines])
+        (space,), (line_break,), *coded = self._encode([SPACE, "\n", *lines])
         self.cache["\n"] = [line_break]
+        for line, ids in zip(lines, coded):
+            # The library puts a space before a text; the line break keeps it apart from the first segment.
+            self._compare("\n" + line.replace(SPACE, " "), [space, line_break, *ids])
         for i, ids in enumerate(coded):
             start = 0
             for segment in new[i * _LINES_AT_ONCE : (i + 1) * _LINES_AT_ONCE]:
@@ -113,12 +127,12 @@ class PieceCodec:
         return text.removeprefix(" ") if self.prefix else text
 
 
-def encode_pieces(text: Column, model_path: str | None = None, parity_every: int = PARITY_EVERY) -> Column:
+def encode_pieces(text: Column, model_path: str | None = None) -> Column:
     """struct(token_ids, round_trip) of a text column.
 
     ``round_trip`` tells whether decoding the ids gives back the text, a null
-    one counting as empty. Raises if the sentencepiece library encodes one of
-    the texts it is given, one in ``parity_every``, differently.
+    one counting as empty. Raises if the sentencepiece library encodes any text
+    differently.
     """
     with open(default_model(model_path), "rb") as file:
         data = file.read()
@@ -126,19 +140,14 @@ def encode_pieces(text: Column, model_path: str | None = None, parity_every: int
     # Ids leave the worker with each slice, so it never holds those of a whole batch.
     @F.arrow_udf("token_ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from sentencepiece import SentencePieceProcessor
-
-        codec, original = PieceCodec(data), SentencePieceProcessor(model_proto=data)
+        codec = PieceCodec(data)
         for batch in batches:
             for at in range(0, len(batch), _TEXTS_AT_ONCE):
                 texts = [t or "" for t in batch.slice(at, _TEXTS_AT_ONCE).to_pylist()]
                 ids = codec.encode(texts)
-                for text, own in zip(texts[::parity_every], ids[::parity_every]):
-                    if original.encode(text) != own.tolist():
-                        raise ValueError(f"the rebuilt tokenizer encodes a text unlike its model: {text[:80]!r}")
                 same = [codec.decode(i.tolist()) == t for t, i in zip(texts, ids)]
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(same)], ["token_ids", "round_trip"])
-        del codec, original
+        del codec
         release()
 
     return encode(text)

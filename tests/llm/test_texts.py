@@ -78,6 +78,16 @@ def test_token_counts_and_ids_equal_the_library(spark, small_dir):
     assert all(r["round_trip"] for r in coded) and coded[0]["token_ids"] == []
 
 
+def test_every_text_is_compared_with_the_sentencepiece_library(monkeypatch):
+    merges = piece_codec.merges_of
+    monkeypatch.setattr(piece_codec, "merges_of", lambda model: [pair for pair in merges(model) if "".join(pair) != "▁the"])
+    with open(pieces.default_model(), "rb") as file:
+        codec = piece_codec.PieceCodec(file.read())
+    assert len(codec.encode(["some words", None, "\nmore  words\n"])) == 3
+    with pytest.raises(ValueError, match="unlike its model"):
+        codec.encode(["some words"] * 30 + ["over the hill"])
+
+
 def test_frequent_terms_are_counted_exactly(spark):
     # A term may crowd in a few partitions and be rare in the others.
     texts = [f"All word{i % 7} w{i % 50} own{i} {'early' if i < 90 else ''}" for i in range(600)] + [None, "", "all all"]
