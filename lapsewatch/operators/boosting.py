@@ -2,11 +2,15 @@
 
 A search over the boosted trees needs hundreds of models with up to hundreds
 of trees each. Fitted one by one, each tree costs several Spark jobs, however
-small the table. Here every model of the search grows its next tree level in
-the same pass over the customers: a task adds up gradient histograms for all
-open nodes of all models, and the sums, whose size depends on the grid and not
-on the table, give the splits. A search therefore takes ``rounds x depth``
-jobs in all, not for each candidate.
+small the table. Up to ``MODEL_ROWS`` customers, the models are dealt to the
+tasks instead: the customers, as bins of a byte each, go to every task, which
+grows its models to the end without waiting for others.
+
+Beyond that size every model of the search grows its next tree level in
+the same pass over the customers: a task adds up gradient histograms for the
+open nodes of all models, and the sums, whose size is bounded, give the
+splits. That takes some ``rounds x depth`` jobs in all, not for each
+candidate. Both ways grow the same trees.
 
 Boosting is the usual second-order one for the log loss: leaves are
 ``-G / (H + PENALTY)``, children need a hessian of ``MIN_CHILD_HESSIAN``, and a
@@ -14,8 +18,8 @@ row sample is drawn anew each round. Gradients are summed as whole numbers, and
 samples follow a hash of the customer, so a model does not depend on how rows
 are spread over partitions or on a task running twice.
 
-Customers lie in blocks of rows that carry the present score under every
-model. Each round derives new blocks from the last ones, which are kept in the
+Customers lie in blocks of rows. Where models grow together, blocks carry the
+present score under every model. Each round derives new blocks from the last ones, which are kept in the
 executors; every ``CHECKPOINT_ROUNDS`` they are written to the shared
 checkpoint folder, so a lost executor costs few rounds. That takes per-partition
 state over many short jobs, hence RDDs of blocks instead of DataFrames.
@@ -23,7 +27,7 @@ state over many short jobs, hence RDDs of blocks instead of DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -42,6 +46,10 @@ MIN_CHILD_HESSIAN = 1.0
 CHECKPOINT_ROUNDS = 25
 BLOCK_ROWS = 1024
 ROWS_PER_TASK = 8 * BLOCK_ROWS
+# A task that grows whole models holds all customers, at about 250 bytes each.
+MODEL_ROWS = 1 << 20
+# Histograms that are added up at once, so that a deep grid does not fill the driver.
+HISTOGRAM_BYTES = 1 << 24
 # Gradients are rounded to a millionth, so that their sums are exact.
 UNIT = float(1 << 20)
 NO_FOLD = -1
@@ -161,6 +169,23 @@ def _reached(block: Block, trees: Trees, splits: Splits, n_models: int) -> np.nd
         node = np.where(inner, trees.child[node] + right, node)
 
 
+def _slopes(score: np.ndarray, label: np.ndarray, churn_weight: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and hessian of each row, in whole units."""
+    p = 1.0 / (1.0 + np.exp(-score.astype(float)))
+    w = np.where(label == 1, churn_weight, 1.0) * UNIT
+    return np.rint((p - label) * w), np.rint(p * (1.0 - p) * w)
+
+
+def _add_up(total: np.ndarray, at: np.ndarray, slots: np.ndarray, slopes: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add rows to the histograms of the nodes that they are ``at``."""
+    _, nodes, width = total.shape
+    key = (at[:, None] * width + slots).ravel()
+    for i, sums in enumerate(slopes):
+        found = np.bincount(key, np.repeat(sums, slots.shape[1]), nodes * width).reshape(-1, width)
+        found[:, -1] = np.bincount(at, sums, nodes)
+        total[i] += found
+
+
 def _histogram(blocks: Iterator[Block], trees: Trees, is_open: np.ndarray, splits: Splits, specs: list[Spec], turn: int) -> Iterator[np.ndarray]:
     """Sums of gradient and hessian for each open node and slot; the last slot has the node's own sums."""
     place = np.full(len(trees.slot), -1)
@@ -174,19 +199,12 @@ def _histogram(blocks: Iterator[Block], trees: Trees, is_open: np.ndarray, split
         at = place[_reached(block, trees, splits, len(specs))]
         model, row = np.nonzero((at >= 0) & (_draw(block.key, turn) < subsample) & (block.fold != held_out))
         at = at[model, row]
-        label = block.label[row]
-        p = 1.0 / (1.0 + np.exp(-block.score[model, row].astype(float)))
-        w = np.where(label == 1, weight[model], 1.0) * UNIT
-        key = (at[:, None] * width + block.slots[row]).ravel()
-        for i, sums in enumerate((np.rint((p - label) * w), np.rint(p * (1.0 - p) * w))):
-            found = np.bincount(key, np.repeat(sums, block.slots.shape[1]), len(is_open) * width).reshape(-1, width)
-            found[:, -1] = np.bincount(at, sums, len(is_open))
-            total[i] += found
+        _add_up(total, at, block.slots[row], _slopes(block.score[model, row], block.label[row], weight[model]))
     yield total
 
 
 def _best(sums: np.ndarray, splits: Splits) -> tuple[np.ndarray, ...]:
-    """The best slot of each open node, its gain (0: none is allowed) and the sums of the right child."""
+    """The best slot of each open node, its gain (0: none is allowed), the sums of the right child and its own."""
     whole, parts = sums[:, :, -1:], sums[:, :, :-1]
     running = parts.cumsum(axis=2)
     right = running[:, :, splits.last] - running + parts
@@ -196,11 +214,22 @@ def _best(sums: np.ndarray, splits: Splits) -> tuple[np.ndarray, ...]:
     gain = np.where(allowed, gain, 0.0)
     slot = gain.argmax(axis=1)
     rows = np.arange(len(slot))
-    return slot, gain[rows, slot], right[:, rows, slot]
+    return slot, gain[rows, slot], right[:, rows, slot], sums[:, :, -1]
+
+
+def _best_of_all(blocks: RDD, trees: Trees, is_open: np.ndarray, splits: Splits, specs: list[Spec], turn: int) -> tuple[np.ndarray, ...]:
+    """The best splits over all blocks, for as many nodes at once as ``HISTOGRAM_BYTES`` hold."""
+    at_once = max(1, HISTOGRAM_BYTES // (16 * (len(splits) + 1)))
+    found = []
+    for first in range(0, len(is_open), at_once):
+        part = is_open[first : first + at_once]
+        sums = blocks.mapPartitions(lambda b, o=part: _histogram(b, trees, o, splits, specs, turn)).treeReduce(np.add)
+        found.append(_best(sums / UNIT, splits))
+    return tuple(np.concatenate(values, axis=-1) for values in zip(*found))
 
 
-def _grow(blocks: RDD, splits: Splits, specs: list[Spec], turn: int) -> Trees:
-    """The next tree of every model, one job for each level."""
+def _grow(best_of: Callable[[Trees, np.ndarray], tuple[np.ndarray, ...]], specs: list[Spec]) -> Trees:
+    """The next tree of every model, level by level; ``best_of`` finds the splits of the open nodes."""
     n = len(specs)
     depth_left = np.array([s.max_depth for s in specs])
     rate = np.array([s.learning_rate for s in specs])
@@ -208,15 +237,14 @@ def _grow(blocks: RDD, splits: Splits, specs: list[Spec], turn: int) -> Trees:
     trees = Trees(np.full(n, -1), np.zeros(n, int), np.arange(n), none.copy(), none.copy(), none.copy(), none)
     is_open = np.arange(n)
     while len(is_open):
-        sums = blocks.mapPartitions(lambda b, t=trees, o=is_open: _histogram(b, t, o, splits, specs, turn)).treeReduce(np.add) / UNIT
-        trees.gradient[is_open], trees.hessian[is_open] = sums[:, :, -1]
+        slot, gain, right, whole = best_of(trees, is_open)
+        trees.gradient[is_open], trees.hessian[is_open] = whole
         depth_left = depth_left - 1
-        slot, gain, right = _best(sums, splits)
         split = np.nonzero(gain > 0)[0]
         parent = is_open[split]
         first = len(trees.slot)
         trees.slot[parent], trees.gain[parent], trees.child[parent] = slot[split], gain[split], first + 2 * np.arange(len(split))
-        both = np.stack([sums[:, split, -1] - right[:, split], right[:, split]], axis=2).reshape(2, -1)
+        both = np.stack([whole[:, split] - right[:, split], right[:, split]], axis=2).reshape(2, -1)
         new = both.shape[1]
         trees = Trees(
             np.append(trees.slot, np.full(new, -1)), np.append(trees.child, np.zeros(new, int)), np.append(trees.model, np.repeat(trees.model[parent], 2)),
@@ -232,6 +260,82 @@ def _advanced(block: Block, trees: Trees, splits: Splits, n_models: int) -> Bloc
     return replace(block, score=(block.score + trees.value[_reached(block, trees, splits, n_models)]).astype(np.float32))
 
 
+class Fit:
+    """All rows under one model that grows in a single task."""
+
+    def __init__(self, table: Block, splits: Splits, spec: Spec, start: float):
+        self.table, self.splits, self.spec = table, splits, spec
+        self.fitted = np.flatnonzero(table.fold != spec.held_out)
+        self.score = np.full(len(table.label), start, np.float32)
+
+    def next_tree(self, turn: int) -> Trees:
+        """Grow a tree and add it to the rows' scores."""
+        table = self.table
+        self.row = self.fitted[_draw(table.key[self.fitted], turn) < self.spec.subsample]
+        self.slopes = _slopes(self.score[self.row], table.label[self.row], self.spec.churn_weight)
+        self.node, self.moving = np.zeros(len(table.label), int), np.arange(len(table.label))
+        self.place = self.sums = None
+        trees = _grow(self._best_of, [self.spec])
+        self._descend(trees)
+        self.score = (self.score + trees.value[self.node]).astype(np.float32)
+        return trees
+
+    def _descend(self, trees: Trees) -> None:
+        """Rows of nodes that have just been split go to the child; the others stay where they are."""
+        slot = trees.slot[self.node[self.moving]]
+        self.moving, slot = self.moving[slot >= 0], slot[slot >= 0]
+        right = self.table.bins[self.splits.feature[slot], self.moving] >= self.splits.bin[slot]
+        self.node[self.moving] = trees.child[self.node[self.moving]] + right
+
+    def _best_of(self, trees: Trees, is_open: np.ndarray) -> tuple[np.ndarray, ...]:
+        if self.sums is not None:
+            self._descend(trees)
+        place = np.full(len(trees.slot), -1)
+        place[is_open] = np.arange(len(is_open))
+        at = place[self.node[self.row]]
+        here = at >= 0
+        at, self.row, self.slopes = at[here], self.row[here], tuple(s[here] for s in self.slopes)
+        sums = np.zeros((2, len(is_open), len(self.splits) + 1))
+        derived = np.zeros(len(is_open), bool)
+        if self.sums is not None:
+            # Of two open siblings the smaller one is counted; the other has the rest of their parent. Left children are odd.
+            size = np.bincount(at, minlength=len(is_open))
+            is_left = is_open % 2 == 1
+            sibling = place[np.where(is_left, is_open + 1, is_open - 1)]
+            derived = (sibling >= 0) & ((size > size[sibling]) | ((size == size[sibling]) & is_left))
+        counted = np.flatnonzero(~derived[at])
+        for first in range(0, len(counted), 8 * BLOCK_ROWS):
+            own = counted[first : first + 8 * BLOCK_ROWS]
+            _add_up(sums, at[own], self.table.slots[self.row[own]], tuple(s[own] for s in self.slopes))
+        if derived.any():
+            inner = np.flatnonzero(trees.slot >= 0)
+            parent = np.zeros(len(trees.slot), int)
+            parent[trees.child[inner]] = parent[trees.child[inner] + 1] = inner
+            sums[:, derived] = self.sums[:, self.place[parent[is_open[derived]]]] - sums[:, sibling[derived]]
+        self.place, self.sums = place, sums
+        return _best(sums / UNIT, self.splits)
+
+
+def _joined(blocks: list[Block], n_splits: int) -> Block:
+    most = max(b.slots.shape[1] for b in blocks)
+    slots = np.concatenate([np.pad(b.slots, ((0, 0), (0, most - b.slots.shape[1])), constant_values=n_splits) for b in blocks])
+    label, fold, key = (np.concatenate([getattr(b, name) for b in blocks]) for name in ("label", "fold", "key"))
+    return Block(np.concatenate([b.bins for b in blocks], axis=1), slots, label, fold, key, np.empty((0, len(label)), np.float32))
+
+
+def _fits(blocks: RDD, splits: Splits, specs: list[Spec], start: float, results: Callable[[int, Fit], Iterator]) -> RDD:
+    """``results`` of every model, by its number; the deepest ones are dealt to the tasks first."""
+    parts = min(len(specs), 3 * blocks.context.defaultParallelism)
+    order = sorted(range(len(specs)), key=lambda i: -specs[i].max_depth)
+
+    def fit(part: int, rows: Iterator[tuple[int, Block]]) -> Iterator:
+        table = _joined([block for _, block in rows], len(splits))
+        for i in order[part::parts]:
+            yield from results(i, Fit(table, splits, specs[i], start))
+
+    return blocks.flatMap(lambda b: ((part, b) for part in range(parts))).partitionBy(parts, int).mapPartitionsWithIndex(fit)
+
+
 def _held_out_scores(block: Block, model_of: np.ndarray) -> Iterator[tuple]:
     """For each candidate: every row's fold, label and score under the model that left its fold out."""
     rows = np.arange(len(block.label))
@@ -239,13 +343,17 @@ def _held_out_scores(block: Block, model_of: np.ndarray) -> Iterator[tuple]:
         yield i, block.fold.tolist(), block.label.astype(int).tolist(), block.score[models[block.fold], rows].astype(float).tolist()
 
 
-def _mean_areas(spark: SparkSession, blocks: RDD, model_of: np.ndarray) -> dict[int, float]:
+def _mean_areas(spark: SparkSession, scored: RDD) -> dict[int, float]:
     """Each candidate's ROC-AUC, averaged over the folds that its models left out."""
     schema = "candidate int, fold array<int>, churn array<int>, probability array<double>"
-    rows = spark.createDataFrame(blocks.flatMap(lambda b: _held_out_scores(b, model_of)), schema, verifySchema=False)
+    rows = spark.createDataFrame(scored, schema, verifySchema=False)
     scores = rows.select("candidate", F.inline(F.arrays_zip("fold", "churn", "probability")))
-    areas = evaluate.roc_auc(scores, ["candidate", "fold"]).groupBy("candidate").agg(F.avg("roc_auc").alias("area"))
-    return {r["candidate"]: r["area"] for r in areas.collect() if r["area"] is not None}
+    areas: dict[int, list[float]] = {}
+    # In the order of the folds, so that equal candidates get equal means.
+    for r in sorted(evaluate.roc_auc(scores, ["candidate", "fold"]).collect(), key=lambda r: r["fold"]):
+        if r["roc_auc"] is not None:
+            areas.setdefault(r["candidate"], []).append(r["roc_auc"])
+    return {candidate: sum(own) / len(own) for candidate, own in areas.items()}
 
 
 def as_model(spark: SparkSession, forests: list[Trees], model: int, splits: Splits, start: float, n_features: int) -> GBTClassificationModel:
@@ -292,19 +400,61 @@ def search(train: DataFrame, candidates: list[dict], features: str, churn_weight
     n_features = train.select(F.size(vector_to_array(F.col(features)))).first()[0]
     kind_of = [(c["max_depth"], c["learning_rate"], c["subsample"], churn_weight if c.get("weighted") else 1.0) for c in candidates]
     kinds = list(dict.fromkeys(kind_of))
-    specs = [Spec(*kind, held_out) for kind in kinds for held_out in (*range(folds), NO_FOLD)]
     # All models start from the training rows' log odds.
     start = float(np.clip(np.log((churned + 0.5) / (n - churned + 0.5)), -5, 5))
     splits = candidate_splits(train, features)
     rows = train.select(vector_to_array(F.col(features)), F.col(LABEL).cast("int"), "fold", F.xxhash64("customer_id"))
-    blocks = rows.repartition(-(-n // ROWS_PER_TASK), "customer_id").rdd.mapPartitions(lambda part: _blocks(part, splits, n_features, len(specs), start))
-    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    marks = {c["rounds"] for c in candidates}
+    rows = rows.repartition(-(-n // ROWS_PER_TASK), "customer_id").rdd
+    rounds = [c["rounds"] for c in candidates]
+    fit = _search_apart if n <= MODEL_ROWS else _search_together
+    metrics, best, forests, model = fit(spark, rows, splits, n_features, kinds, [kinds.index(kind) for kind in kind_of], rounds, folds, start)
+    return metrics, best, as_model(spark, forests, model, splits, start, n_features)
+
+
+def _first_best(metrics: list[float]) -> int:
+    return max(range(len(metrics)), key=lambda i: (-1.0 if np.isnan(metrics[i]) else metrics[i], -i))
+
+
+def _search_apart(
+    spark: SparkSession, rows: RDD, splits: Splits, n_features: int, kinds: list[tuple], kind_of: list[int], rounds: list[int], folds: int, start: float
+) -> tuple[list[float], int, list[Trees], int]:
+    """The search with whole models in each task; only the best candidate is fitted on all rows."""
+    blocks = rows.mapPartitions(lambda part: _blocks(part, splits, n_features, 0, start)).persist(StorageLevel.MEMORY_AND_DISK)
+    specs = [Spec(*kind, held_out) for kind in kinds for held_out in range(folds)]
+
+    def measured(i: int, fit: Fit) -> Iterator[tuple]:
+        own = {c: rounds[c] for c, kind in enumerate(kind_of) if kind == i // folds}
+        out = np.flatnonzero(fit.table.fold == fit.spec.held_out)
+        fold, label = fit.table.fold[out].tolist(), fit.table.label[out].astype(int).tolist()
+        for turn in range(1, max(own.values()) + 1):
+            fit.next_tree(turn)
+            for c in own:
+                if own[c] == turn:
+                    yield c, fold, label, fit.score[out].astype(float).tolist()
+
+    # Kept, as the areas may read the scores more than once.
+    scored = _fits(blocks, splits, specs, start, measured).persist(StorageLevel.DISK_ONLY)
+    areas = _mean_areas(spark, scored)
+    metrics = [areas.get(c, float("nan")) for c in range(len(kind_of))]
+    best = _first_best(metrics)
+    refit = [Spec(*kinds[kind_of[best]], NO_FOLD)]
+    forests = _fits(blocks, splits, refit, start, lambda _, fit: (fit.next_tree(turn) for turn in range(1, rounds[best] + 1))).collect()
+    scored.unpersist()
+    blocks.unpersist()
+    return metrics, best, forests, 0
+
+
+def _search_together(
+    spark: SparkSession, rows: RDD, splits: Splits, n_features: int, kinds: list[tuple], kind_of: list[int], rounds: list[int], folds: int, start: float
+) -> tuple[list[float], int, list[Trees], int]:
+    """The search with all models growing in the same passes over the blocks."""
+    specs = [Spec(*kind, held_out) for kind in kinds for held_out in (*range(folds), NO_FOLD)]
+    blocks = rows.mapPartitions(lambda part: _blocks(part, splits, n_features, len(specs), start)).persist(StorageLevel.MEMORY_AND_DISK)
     # The models of candidate i: one for each fold left out, then the one fitted on all rows.
-    models = np.array([kinds.index(kind) * (folds + 1) for kind in kind_of])[:, None] + np.arange(folds + 1)
-    forests, metrics, before = [], [float("nan")] * len(candidates), None
-    for turn in range(1, max(marks) + 1):
-        trees = _grow(blocks, splits, specs, turn)
+    models = np.array(kind_of)[:, None] * (folds + 1) + np.arange(folds + 1)
+    forests, metrics, before = [], [float("nan")] * len(kind_of), None
+    for turn in range(1, max(rounds) + 1):
+        trees = _grow(lambda t, o, b=blocks, turn=turn: _best_of_all(b, t, o, splits, specs, turn), specs)
         forests.append(trees)
         if before is not None:
             before.unpersist()
@@ -312,11 +462,11 @@ def search(train: DataFrame, candidates: list[dict], features: str, churn_weight
         if turn % CHECKPOINT_ROUNDS == 0:
             blocks.checkpoint()
             blocks.count()
-        if turn in marks:
-            here = [i for i, c in enumerate(candidates) if c["rounds"] == turn]
-            for i, area in _mean_areas(spark, blocks, models[here, :-1]).items():
+        if turn in rounds:
+            here = [i for i, r in enumerate(rounds) if r == turn]
+            for i, area in _mean_areas(spark, blocks.flatMap(lambda b, m=models[here, :-1]: _held_out_scores(b, m))).items():
                 metrics[here[i]] = area
     before.unpersist()
     blocks.unpersist()
-    best = max(range(len(candidates)), key=lambda i: (-1.0 if np.isnan(metrics[i]) else metrics[i], -i))
-    return metrics, best, as_model(spark, forests[: candidates[best]["rounds"]], int(models[best, -1]), splits, start, n_features)
+    best = _first_best(metrics)
+    return metrics, best, forests[: rounds[best]], int(models[best, -1])

@@ -79,3 +79,22 @@ def test_one_label_gives_no_split_and_no_area(rows):
     metrics, best, model = boosting.search(rows.withColumn("churn", F.lit(0).cast("long")), [CANDIDATE], "features")
     assert best == 0 and np.isnan(metrics[0])
     assert _probabilities(model, rows).max() < 0.05
+
+
+def test_models_grown_apart_and_together_are_the_same(rows, monkeypatch):
+    grid = [CANDIDATE | {"subsample": 0.8, "weighted": w, "rounds": r, "max_depth": d} for w in (False, True) for r in (2, 3) for d in (2, 4)]
+    apart = boosting.search(rows, grid, "features", 1.5)
+    monkeypatch.setattr(boosting, "MODEL_ROWS", 0)
+    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 20_000)
+    together = boosting.search(rows, grid, "features", 1.5)
+    assert apart[:2] == together[:2]
+    assert np.array_equal(_probabilities(apart[2], rows), _probabilities(together[2], rows))
+
+
+def test_a_search_takes_fewer_jobs_than_rounds(rows):
+    context = rows.sparkSession.sparkContext
+    context.setJobGroup("boosted-search", "a search of 50 rounds")
+    boosting.search(rows, [CANDIDATE | {"rounds": 50}], "features")
+    jobs = context.statusTracker().getJobIdsForGroup("boosted-search")
+    context.setJobGroup("tests", "tests")
+    assert 0 < len(jobs) < 50
