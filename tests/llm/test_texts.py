@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lapsewatch.llm import imatch, language, line_dedup, lm_scoring, piece_codec, pieces, pitman_yor, token_counts
+from lapsewatch.llm import imatch, language, line_dedup, lm_scoring, piece_codec, pieces, pitman_yor, token_counts, word_contexts
 from lapsewatch.llm.cuckoo import CuckooFilter, build
 from lapsewatch.llm.store import new_folder
 from lapsewatch.llm.terms import frequent_terms
@@ -221,6 +221,43 @@ def test_model_beats_word_frequencies_on_held_out_documents(spark, data_root):
     assert held.agg(F.sum("score") - F.sum("base_score")).first()[0] > 0
 
 
+def test_words_are_likelier_after_those_they_followed(spark):
+    rng = random.Random(5)
+    # Made-up sentences in which every word has one or two possible followers.
+    follows = {w: rng.sample(prose(9, 40).split(), 2) for w in prose(9, 40).split()}
+
+    def sentence(words: int = 80) -> str:
+        own = [rng.choice(list(follows))]
+        while len(own) < words:
+            own.append(rng.choice(follows[own[-1]]))
+        return " ".join(own)
+
+    texts = [sentence() for _ in range(60)]
+    shuffled = [" ".join(rng.sample(t.split(), 80)) for t in texts[:10]]
+    docs = table(spark, texts + shuffled).withColumn("held_out", (F.col("doc_id") < 10) | (F.col("doc_id") >= 60))
+    rows = {r["doc_id"]: r for r in lm_scoring.score_texts(docs).collect()}
+    for i in range(10):
+        assert rows[i]["base_score"] == pytest.approx(rows[60 + i]["base_score"])
+        assert rows[i]["score"] > rows[60 + i]["score"] + 20
+
+
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    rng = random.Random(6)
+    ids = [np.int64(word_contexts.Digests()[b"%d" % i]) for i in range(10)]
+    counts = Counter((ids[rng.randint(0, 4)], ids[rng.randint(0, 9) ** 2 // 9]) for _ in range(300))
+    seen = spark.createDataFrame([(int(u), int(w), n) for (u, w), n in counts.items()], "context long, word long, n long")
+    pairs, discount = word_contexts.seated(seen)
+    tables = {r[0]: r[1] for r in word_contexts.tables_by(pairs, "context").collect()}
+    share = {w: (i + 1) / 55 for i, w in enumerate(ids)}
+    words = spark.createDataFrame([(int(w), p, tables.get(w, 0)) for w, p in share.items()], "id long, p double, context_tables long")
+    gain = {r["pair"]: r["gain"] for r in word_contexts.gains(pairs, discount, words).collect()}
+    assert len(gain) == len(counts)
+    for u in ids[:5]:
+        customers = sum(n for (context, _), n in counts.items() if context == u)
+        passed_on = (1 + discount * tables[u]) / (1 + customers)
+        assert sum(passed_on * p * 10 ** gain.get(word_contexts.pair_of(u, w), 0) for w, p in share.items()) == pytest.approx(1)
+
+
 def test_rare_letter_sequences_count_in_shorter_contexts(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MIN_GRAM_SHARE", 0.004)
     words = [*prose(4, 400).split(), "λόγος", "λόγοι", "λέξη"]
