@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from lapsewatch.schema import CHURN_DAYS, LABEL
 from lapsewatch.session import scratch_path
 
 MONTHS = [dt.datetime(2022, m, 1) for m in range(1, 13)]
+# Months replayed at the same time: a fit is many short jobs that leave executors idle in between.
+MONTHS_AT_ONCE = 4
 
 
 def backtest_monthly_retraining(spark: SparkSession, source_dir: str, months: list[dt.datetime] = MONTHS) -> DataFrame:
@@ -24,10 +27,12 @@ def backtest_monthly_retraining(spark: SparkSession, source_dir: str, months: li
     """
     before = dt.timedelta(days=CHURN_DAYS)
     customers = customers_at(spark, source_dir, [date for month in months for date in (month - before, month)])
-    folder, sizes = scratch_path(spark, source_dir, "backtest"), []
-    for month in months:
-        name = f"{month:%Y-%m}"
+    folder = scratch_path(spark, source_dir, "backtest")
+
+    def replay(month: dt.datetime) -> tuple[dt.date, int]:
         train, scored = (customers.where(F.col("as_of") == F.lit(date).cast("timestamp_ntz")) for date in (month - before, month))
+        # Read many times by the fit, out of a table that holds all months.
+        train = train.persist()
         n_train, n_labels = train.agg(F.count("*"), F.count_distinct(LABEL)).first()
         if n_labels == 2:
             prep = prepare.fit_preparation(train)
@@ -37,8 +42,12 @@ def backtest_monthly_retraining(spark: SparkSession, source_dir: str, months: li
         else:
             scored = scored.withColumn("churn_probability", F.lit(None).cast("double"))
         probability = F.col("churn_probability").alias("probability")
-        scored.select(F.lit(month.date()).alias("month"), "customer_id", LABEL, probability).write.parquet(f"{folder}/scored/{name}")
-        sizes.append((month.date(), n_train))
+        scored.select(F.lit(month.date()).alias("month"), "customer_id", LABEL, probability).write.parquet(f"{folder}/scored/{month:%Y-%m}")
+        train.unpersist()
+        return month.date(), n_train
+
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        sizes = pool.map(replay, months, chunksize=1)
     scores = spark.read.parquet(*[f"{folder}/scored/{m:%Y-%m}" for m in months])
     flagged = F.sum((F.col("probability") > evaluate.THRESHOLD).cast("long")).alias("n_flagged")
     counts = scores.groupBy("month").agg(F.count("*").alias("n_scored"), F.count_if(F.col(LABEL) == 1).alias("n_churned"), flagged)

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from lapsewatch.operators import history
+from lapsewatch.operators import history, sampling
+from lapsewatch.plans import backtest
 
 SCHEMA = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz,"
@@ -25,3 +26,12 @@ def test_later_lines_change_labels_only(spark):
     assert {k: r.pop("churn") for k, r in rows[0].items()} == {1: 1, 2: 1, 3: 1}
     assert {k: r.pop("churn") for k, r in rows[1].items()} == {1: 1, 2: 0, 3: 1}
     assert rows[0] == rows[1] and rows[0][1]["recency"] == 10 and rows[0][1]["frequency"] == 2
+
+
+def test_each_month_keeps_its_training_customers_for_the_fit(spark, small_dir, monkeypatch):
+    kept, weigh = [], sampling.balanced_weights
+    monkeypatch.setattr(sampling, "balanced_weights", lambda train: kept.append(train.is_cached) or weigh(train))
+    months = [dt.datetime(2022, 6, 1), dt.datetime(2022, 9, 1)]
+    rows = backtest.backtest_monthly_retraining(spark, small_dir, months).orderBy("month").collect()
+    assert [r["month"] for r in rows] == [m.date() for m in months]
+    assert kept and all(kept)
