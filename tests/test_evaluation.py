@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,11 @@ def test_roc_area_of_crowded_scores(spark):
     scores = spark.createDataFrame([("m", c, p) for c, p in rows], "model_name string, churn long, probability double").repartition(5)
     assert evaluate.roc_auc(scores, ["model_name"]).first()["roc_auc"] == pytest.approx(expected, abs=1e-12)
     assert evaluate.roc_auc_binned(scores, ["model_name"]).first()["roc_auc"] == pytest.approx(expected, abs=0.005)
+
+
+def test_area_in_a_task_is_the_exact_one(spark):
+    rng = np.random.default_rng(3)
+    scores, churn = rng.integers(0, 40, 500) / 40, rng.integers(0, 2, 500)
+    rows = spark.createDataFrame([(1, int(c), float(p)) for c, p in zip(churn, scores)], "g int, churn int, probability double")
+    assert evaluate.area(scores, churn) == evaluate.roc_auc(rows, ["g"]).first()["roc_auc"]
+    assert np.isnan(evaluate.area(scores, np.zeros(500, int)))

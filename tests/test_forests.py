@@ -40,9 +40,21 @@ def test_one_search_builds_no_separate_fits_and_agrees_with_them(rows, monkeypat
     assert all(abs(areas[i, 0] - area) < 0.04 for i, area in fitted.items())
 
 
+def test_trees_grown_whole_in_a_task_are_those_grown_by_all_tasks(rows, monkeypatch):
+    candidates = training.grid_candidates(GRID)
+    whole = _areas(rows.repartition(5), candidates)
+    monkeypatch.setattr(forests, "_grow_top", None)
+    assert _areas(rows, candidates) == whole
+    monkeypatch.undo()
+    monkeypatch.setattr(forests, "TREE_ROWS", 0)
+    assert _areas(rows, candidates) == whole
+
+
 def test_large_nodes_split_by_all_tasks_give_the_same_trees(rows, monkeypatch):
     candidates = training.grid_candidates(GRID | {"min_split": [10]})
     whole = _areas(rows, candidates)
+    monkeypatch.setattr(forests, "TREE_ROWS", 0)
+    assert _areas(rows, candidates) == whole
     monkeypatch.setattr(forests, "NODE_ROWS", 60)
     assert _areas(rows.repartition(3), candidates) == whole
 
