@@ -106,13 +106,13 @@ class Trees:
 
 def candidate_splits(train: DataFrame, features: str, bins: int = BINS) -> Splits:
     """Thresholds halfway between quantiles of each feature, from a sketch of bounded size."""
-    row = vector_to_array(F.col(features))
-    width = train.select(F.size(row).alias("n")).first()["n"]
     steps = [i / bins for i in range(bins)]
-    found = train.agg(*[F.percentile_approx(row[i], steps, 10_000).alias(f"q{i}") for i in range(width)], *[F.max(row[i]).alias(f"m{i}") for i in range(width)]).first()
+    # A row for each feature: as many columns take far longer to plan and compile than to compute.
+    values = train.select(F.posexplode(vector_to_array(F.col(features))).alias("feature", "value"))
+    found = values.groupBy("feature").agg(F.percentile_approx("value", steps, 10_000).alias("quantiles"), F.max("value").alias("most")).collect()
     feature, edge, threshold, last = [], [], [], []
-    for i in range(width):
-        values = sorted({*found[f"q{i}"], found[f"m{i}"]})
+    for i, quantiles, most in sorted(found):
+        values = sorted({*quantiles, most})
         cuts = [(a + b) / 2 for a, b in zip(values, values[1:])]
         feature += [i] * len(cuts)
         edge += range(1, len(cuts) + 1)
@@ -422,24 +422,23 @@ def _search_apart(
     blocks = rows.mapPartitions(lambda part: _blocks(part, splits, n_features, 0, start)).persist(StorageLevel.MEMORY_AND_DISK)
     specs = [Spec(*kind, held_out) for kind in kinds for held_out in range(folds)]
 
-    def measured(i: int, fit: Fit) -> Iterator[tuple]:
+    def measured(i: int, fit: Fit) -> Iterator[tuple[int, int, float]]:
         own = {c: rounds[c] for c, kind in enumerate(kind_of) if kind == i // folds}
+        # The task has the whole fold, so it measures the scores itself.
         out = np.flatnonzero(fit.table.fold == fit.spec.held_out)
-        fold, label = fit.table.fold[out].tolist(), fit.table.label[out].astype(int).tolist()
         for turn in range(1, max(own.values()) + 1):
             fit.next_tree(turn)
             for c in own:
                 if own[c] == turn:
-                    yield c, fold, label, fit.score[out].astype(float).tolist()
+                    yield c, fit.spec.held_out, evaluate.area(fit.score[out], fit.table.label[out])
 
-    # Kept, as the areas may read the scores more than once.
-    scored = _fits(blocks, splits, specs, start, measured).persist(StorageLevel.DISK_ONLY)
-    areas = _mean_areas(spark, scored)
-    metrics = [areas.get(c, float("nan")) for c in range(len(kind_of))]
+    # In the order of the folds, so that equal candidates get equal means.
+    areas = sorted(_fits(blocks, splits, specs, start, measured).collect())
+    measures = [[area for c, _, area in areas if c == i and not np.isnan(area)] for i in range(len(kind_of))]
+    metrics = [sum(own) / len(own) if own else float("nan") for own in measures]
     best = _first_best(metrics)
     refit = [Spec(*kinds[kind_of[best]], NO_FOLD)]
     forests = _fits(blocks, splits, refit, start, lambda _, fit: (fit.next_tree(turn) for turn in range(1, rounds[best] + 1))).collect()
-    scored.unpersist()
     blocks.unpersist()
     return metrics, best, forests, 0
 
