@@ -124,3 +124,15 @@ def test_unseen_country_scores(spark, prepared):
     df = spark.createDataFrame([Row(**row)])
     out = scoring.predict(model, df, ["customer_id"], MODEL_FEATURES).first()
     assert 0.0 <= out["churn_probability"] <= 1.0
+
+
+def test_preparation_reads_the_split_without_ranking_customers_again(spark, data_root, monkeypatch):
+    plans = []
+
+    def fit(train, original=jobs.prepare.fit_preparation):
+        plans.append(train._jdf.queryExecution().optimizedPlan().toString())
+        return original(train)
+
+    monkeypatch.setattr(jobs.prepare, "fit_preparation", fit)
+    jobs.prepared_table(spark, f"{data_root}/sf0.001")
+    assert len(plans) == 1 and "Window" not in plans[0]
